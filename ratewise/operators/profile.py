@@ -310,3 +310,77 @@ def business_rating_timeline(valid: DataFrame, chosen: DataFrame) -> DataFrame:
         ((F.col("s_before") + F.col("s_in")) / seq).alias("running_avg"),
         seq.cast("bigint").alias("running_count"),
     )
+
+
+# ---------------------------------------------------------------- approximate profiles
+
+
+def approx_distinct_reviewers(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ reviewer counts per business and overall ('*'); sketches merge map-side."""
+    per = valid.groupBy("business_id").agg(
+        F.approx_count_distinct("user_id", rsd).alias("reviewers"), F.count(F.lit(1)).alias("reviews")
+    )
+    total = valid.agg(F.lit("*").alias("business_id"), F.approx_count_distinct("user_id", rsd).alias("reviewers"),
+                      F.count(F.lit(1)).alias("reviews"))
+    return per.unionByName(total)
+
+
+QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
+
+
+def approx_rating_quantiles(ratings: DataFrame, businesses: DataFrame, qs: Sequence[float] = QUANTILES,
+                            accuracy: int = 10_000) -> DataFrame:
+    """Per city: approximate rating quantiles (rank error at most n / accuracy) and the exact count."""
+    j = ratings.select("business_id", "rating").join(businesses.select("business_id", "city"), "business_id", "left")
+    agg = j.groupBy("city").agg(F.percentile_approx("rating", list(qs), accuracy).alias("v"),
+                                F.count(F.lit(1)).alias("n"))
+    return agg.select("city", F.posexplode("v").alias("i", "value"), "n").select(
+        "city", F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"), "value", "n"
+    )
+
+
+def misra_gries_partitions(k: int):
+    """mapInPandas function: a Misra-Gries summary of at most k counters per partition.
+
+    Each Arrow batch is counted with pandas, added to the summary, and the
+    summary is pruned by subtracting its (k+1)-th largest count, which keeps
+    each estimate within N_partition / (k + 1) below the true count. One row
+    with a null category carries the partition's item count.
+    """
+    import pandas as pd
+
+    def run(batches):
+        counts: dict[str, int] = {}
+        n = 0
+        for b in batches:
+            vc = b["category"].value_counts()
+            n += int(len(b))
+            for cat, c in vc.items():
+                counts[cat] = counts.get(cat, 0) + int(c)
+            if len(counts) > k:
+                cut = sorted(counts.values(), reverse=True)[k]
+                counts = {c: v - cut for c, v in counts.items() if v > cut}
+        rows = [(c, v) for c, v in counts.items()] + [(None, n)]
+        yield pd.DataFrame(rows, columns=["category", "count"])
+
+    return run
+
+
+def approx_frequent_categories(businesses: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Categories above `share` of all business-category pairs, from mergeable Misra-Gries summaries.
+
+    Per-partition summaries of ceil(1/error) counters are summed by category,
+    so each estimate lies between exact - error*N and exact. Reported: every
+    estimate above (share - error) * N, which contains every category above
+    share * N and none at or below (share - error) * N.
+    """
+    import math
+
+    k = int(math.ceil(1.0 / error))
+    pairs = businesses.select(F.explode(C.distinct_categories(F.col("categories"))).alias("category"))
+    summaries = pairs.mapInPandas(misra_gries_partitions(k), "category string, count long")
+    merged = summaries.groupBy("category").agg(F.sum("count").alias("count_estimate"))
+    total = merged.filter(F.col("category").isNull()).select(F.col("count_estimate").alias("_n"))
+    return merged.filter(F.col("category").isNotNull()).crossJoin(F.broadcast(total)).filter(
+        F.col("count_estimate") > F.lit(share - error) * F.col("_n")
+    ).select("category", "count_estimate")

@@ -79,6 +79,11 @@ WHERE b.attributes IS NOT NULL AND b.categories IS NOT NULL AND {KEYWORD_SQL}
 """
 
 
+def _compact_sql() -> str:
+    from ratewise.plans.ratings_jobs import NORMALIZED_RATINGS_SQL
+    return compact_features_sql(NORMALIZED_RATINGS_SQL)
+
+
 def load_businesses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed business table: trimmed name, attribute map, category list, known-attribute count."""
     out_dir = out_dir or work_path(spark, "businesses_loaded")
@@ -192,3 +197,7 @@ def impute_features(spark: SparkSession, tables_dir: str, strategy: str = "mean"
 
 def collapse_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.collapse_one_hot(onehot_features_frame(spark, tables_dir))
+
+
+# Reference SQL for the compact feature table.
+BUILD_BUSINESS_FEATURES_SQL = _compact_sql()

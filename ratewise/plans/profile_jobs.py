@@ -251,3 +251,17 @@ def business_rating_timeline(spark: SparkSession, tables_dir: str, business_ids:
 def valid_reviews_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ratewise.sources.tables import read_reviews
     return R.quarantined_reviews(read_reviews(spark, tables_dir))
+
+
+def approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.approx_distinct_reviewers(valid_review_frame(spark, tables_dir, ["review_id", "business_id", "user_id"]))
+
+
+def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.approx_rating_quantiles(normalized_ratings_frame(spark, tables_dir),
+                                     read_businesses(spark, tables_dir, ["business_id", "city"]))
+
+
+def approx_frequent_categories(spark: SparkSession, tables_dir: str, share: float = 0.01,
+                               error: float = 0.001) -> DataFrame:
+    return P.approx_frequent_categories(read_businesses(spark, tables_dir, ["categories"]), share, error)
