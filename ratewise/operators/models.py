@@ -206,10 +206,15 @@ def naive_bayes(onehot: DataFrame) -> DataFrame:
     cols = onehot_feature_names()
     rows = onehot_rows(onehot)
     rows = with_scaled(rows, "rating", "s", 1.0, 10.0, train_bounds(rows, "rating", F.col("part") == "train"))
-    rows = rows.withColumn("y_class", class_of_scaled(F.col("s"))).withColumn("label", F.col("y_class").cast("double"))
+    rows = rows.withColumn("y_class", class_of_scaled(F.col("s")))
+    # MLlib predicts the position of a class among 0..k-1: index the classes seen in training (at most 5).
+    classes = sorted(r["y_class"] for r in rows.filter(F.col("part") == "train").select("y_class").distinct().collect())
+    to_index = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(float(i)))])
+    to_class = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(float(i)), F.lit(c))])
+    rows = rows.withColumn("label", F.coalesce(F.element_at(to_index, F.col("y_class")), F.lit(-1.0)))
     _, scored = fit_and_score(rows, NaiveBayes(modelType="gaussian"), cols, "label")
     return scored.filter(F.col("part") == "test").select("business_id", "y_class",
-                                                        F.col("prediction").cast("int").alias("predicted"))
+                                                        F.element_at(to_class, F.col("prediction")).alias("predicted"))
 
 
 def standardized_coefficients(onehot: DataFrame) -> DataFrame:

@@ -201,3 +201,31 @@ def collapse_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL for the compact feature table.
 BUILD_BUSINESS_FEATURES_SQL = _compact_sql()
+
+# Reference SQL for elevation bins.
+ELEVATION_BINS_SQL = f"""
+WITH e AS ({ELEVATION_SQL})
+SELECT business_id, elevation,
+       CASE WHEN elevation > -50 AND elevation <= 250 THEN 1 WHEN elevation > 250 AND elevation <= 500 THEN 2
+            WHEN elevation > 500 AND elevation <= 750 THEN 3 WHEN elevation > 750 AND elevation <= 1000 THEN 4
+            WHEN elevation > 1000 AND elevation <= 1250 THEN 5 WHEN elevation > 1250 AND elevation <= 3000 THEN 6
+       END AS bin
+FROM e
+"""
+
+# Reference SQL for the typed business table.
+LOAD_BUSINESSES_SQL = """
+SELECT business_id, trim(name) AS name, city, state, latitude, longitude, review_count, is_open, attributes,
+       CASE WHEN categories IS NOT NULL THEN
+            list_filter(list_transform(string_split(categories, ','), lambda x: trim(x)), lambda x: x <> '') END
+            AS category_list,
+       CAST(coalesce(len(list_filter(map_values(attributes), lambda v: v IS DISTINCT FROM 'None')), 0) AS INTEGER)
+            AS n_attributes
+FROM businesses
+"""
+
+# Reference SQL for the long form of the attribute map.
+FLATTEN_ATTRIBUTES_SQL = """
+SELECT business_id, unnest(map_keys(attributes)) AS attribute, unnest(map_values(attributes)) AS value
+FROM businesses WHERE attributes IS NOT NULL
+"""

@@ -265,3 +265,85 @@ def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_frequent_categories(spark: SparkSession, tables_dir: str, share: float = 0.01,
                                error: float = 0.001) -> DataFrame:
     return P.approx_frequent_categories(read_businesses(spark, tables_dir, ["categories"]), share, error)
+
+
+# Reference SQL for exploded categories with first positions.
+EXPLODE_CATEGORIES_SQL = f"""
+WITH r AS ({NORMALIZED_RATINGS_SQL}),
+c AS (SELECT business_id, list_filter(list_transform(string_split(categories, ','), lambda x: trim(x)), lambda x: x <> '') AS cats
+      FROM businesses WHERE categories IS NOT NULL),
+p AS (SELECT business_id, unnest(list_transform(cats, lambda x, i: struct_pack(category := x, pos := i))) AS s FROM c)
+SELECT business_id, s.category AS category, CAST(min(s.pos) AS INTEGER) AS position, any_value(r.rating) AS rating
+FROM p LEFT JOIN r USING (business_id) GROUP BY business_id, s.category
+"""
+
+
+def _features_sql() -> str:
+    from ratewise.plans.business_jobs import BUILD_BUSINESS_FEATURES_SQL
+    return BUILD_BUSINESS_FEATURES_SQL
+
+
+# Reference SQL for the mean rating per category.
+CATEGORY_MEAN_RATING_SQL = f"""
+WITH f AS ({_features_sql()}),
+c AS (SELECT unnest({CATS_SQL}) AS category, rating FROM f WHERE rating IS NOT NULL),
+a AS (SELECT category, count(*) AS businesses, avg(rating) AS mean_rating FROM c GROUP BY 1)
+SELECT category, businesses, mean_rating,
+       CAST(row_number() OVER (ORDER BY round(mean_rating, 6) DESC, category) AS INTEGER) AS rank FROM a
+"""
+
+# Reference SQL for businesses listing a frequent category.
+BUSINESSES_IN_FREQUENT_CATEGORIES_SQL = f"""
+WITH fc AS ({frequent_categories_sql(100)}),
+c AS (SELECT business_id, unnest({CATS_SQL}) AS category FROM businesses WHERE categories IS NOT NULL),
+h AS (SELECT business_id, list_sort(list_distinct(list(category))) AS frequent FROM c JOIN fc USING (category) GROUP BY 1)
+SELECT business_id, frequent, CAST(len(frequent) AS INTEGER) AS n_frequent FROM h
+"""
+
+SCALED_RATINGS_SQL = f"""
+r AS ({NORMALIZED_RATINGS_SQL}),
+m AS (SELECT min(rating) AS lo, max(rating) AS hi FROM r),
+s AS (SELECT business_id, rating, CASE WHEN hi = lo THEN 1.0 ELSE 1 + 9 * (rating - lo) / (hi - lo) END AS scaled
+      FROM r, m)"""
+
+# Reference SQL for ratings rescaled to 1..10.
+MINMAX_SCALE_RATINGS_SQL = f"WITH {SCALED_RATINGS_SQL} SELECT business_id, rating, scaled FROM s"
+
+# Reference SQL for rating classes (half-even rounding of scaled / 2, floor 1; truncation).
+RATING_CLASSES_SQL = f"""
+WITH {SCALED_RATINGS_SQL}
+SELECT business_id, scaled, CAST(greatest(1, round_even(scaled / 2, 0)) AS INTEGER) AS class_round,
+       CAST(trunc(scaled / 2) AS INTEGER) AS class_trunc FROM s
+"""
+
+FEATURE_SCALED_SQL = f"""
+f AS ({_features_sql()}),
+fr AS (SELECT * FROM f WHERE rating IS NOT NULL),
+m AS (SELECT min(rating) AS lo, max(rating) AS hi FROM fr),
+s AS (SELECT fr.*, CASE WHEN hi = lo THEN 1.0 ELSE 1 + 9 * (rating - lo) / (hi - lo) END AS s FROM fr, m)"""
+
+# Reference SQL for restaurants per rating class.
+RATING_CLASS_DISTRIBUTION_SQL = f"""
+WITH {FEATURE_SCALED_SQL}
+SELECT CAST(greatest(1, round_even(s / 2, 0)) AS INTEGER) AS rating_class, count(*) AS businesses FROM s GROUP BY 1
+"""
+
+# Reference SQL for the summary of the rescaled target.
+TARGET_SUMMARY_SQL = f"""
+WITH {FEATURE_SCALED_SQL}
+SELECT count(*) AS rows, avg(s) AS mean_target, median(s) AS median_target, min(rating) AS min_rating,
+       max(rating) AS max_rating FROM s
+"""
+
+# Reference SQL for the reviewer bias profile.
+REVIEWER_BIAS_PROFILE_SQL = f"""
+WITH {VALID_REVIEWS_SQL},
+ba AS (SELECT business_id, avg(stars) AS biz_avg FROM valid GROUP BY 1),
+ul AS (SELECT user_id, max(review_date) AS latest FROM valid GROUP BY 1),
+um AS (SELECT v.user_id, sum(greatest(0, 10 - date_sub('year', v.review_date, ul.latest)) / 10.0 * v.stars)
+              / sum(greatest(0, 10 - date_sub('year', v.review_date, ul.latest)) / 10.0) AS mean_stars
+       FROM valid v JOIN ul USING (user_id) GROUP BY 1)
+SELECT v.user_id, count(*) AS reviews, count(DISTINCT v.business_id) AS businesses, any_value(um.mean_stars) AS mean_stars,
+       avg(ba.biz_avg) AS avg_peer, avg(v.stars - ba.biz_avg) AS bias
+FROM valid v JOIN ba USING (business_id) JOIN um USING (user_id) GROUP BY v.user_id
+"""

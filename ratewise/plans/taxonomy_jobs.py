@@ -129,3 +129,45 @@ def parse_profile_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_request_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_categories(spark, tables_dir, parse_requests(read_requests(spark, tables_dir)))
+
+
+def _json_flag(name: str) -> str:
+    p = f"'$.Attributes.{name}'"
+    return (f"CASE WHEN ok AND json_type(body, {p}) = 'BOOLEAN' THEN "
+            f"CASE WHEN CAST(json_extract(body, {p}) AS BOOLEAN) THEN 1.0 ELSE 0.0 END END AS {name}")
+
+
+def _json_level(name: str) -> str:
+    p = f"'$.Attributes.{name}'"
+    return (f"CASE WHEN ok AND json_type(body, {p}) = 'VARCHAR' AND json_extract_string(body, {p}) <> 'na' "
+            f"THEN json_extract_string(body, {p}) END AS {name}")
+
+
+def _parse_sql() -> str:
+    from ratewise.functions.constants import FLAGS
+
+    price = "'$.Attributes.RestaurantsPriceRange2'"
+    elev = "'$.Attributes.elevation'"
+    numeric = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+    cols = [_json_flag(f) for f in FLAGS] + [_json_level(a) for a in ["Alcohol", "NoiseLevel", "RestaurantsAttire"]]
+    cols.append(f"""CASE WHEN ok AND (json_type(body, {price}) IN {numeric} OR json_type(body, {price}) = 'VARCHAR')
+         AND try_cast(json_extract_string(body, {price}) AS DOUBLE) IN (1, 2, 3, 4)
+         THEN CAST(try_cast(json_extract_string(body, {price}) AS DOUBLE) AS INTEGER) END AS RestaurantsPriceRange2""")
+    cols.append(_json_level("WiFi"))
+    cols.append(f"CASE WHEN ok AND json_type(body, {elev}) IN {numeric} "
+                f"THEN CAST(json_extract_string(body, {elev}) AS DOUBLE) END AS elevation")
+    return f"""
+WITH p AS (SELECT request_id, received_at,
+                  CASE WHEN json_valid(body) THEN body END AS body,
+                  coalesce(json_valid(body) AND json_type(body, '$.Attributes') = 'OBJECT', false) AS ok
+           FROM requests)
+SELECT request_id, received_at, CASE WHEN ok THEN 'ok' ELSE 'bad_body' END AS status,
+       CASE WHEN ok AND json_type(body, '$.Category') = 'VARCHAR'
+            THEN nullif(trim(json_extract_string(body, '$.Category')), '') END AS category,
+       {", ".join(cols)}
+FROM p
+"""
+
+
+# Reference SQL for parsed profile requests.
+PARSE_PROFILE_REQUESTS_SQL = _parse_sql()

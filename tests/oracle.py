@@ -31,6 +31,8 @@ def norm(v):
             return None
         return round(v, 6) + 0.0
     if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()

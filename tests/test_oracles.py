@@ -11,6 +11,7 @@ import pytest
 from ratewise.plans import business_jobs as B
 from ratewise.plans import profile_jobs as P
 from ratewise.plans import ratings_jobs as R
+from ratewise.plans import taxonomy_jobs as T
 from tests.oracle import assert_matches
 
 CASES = [
@@ -43,3 +44,26 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_matches(job(spark, tables_dir), tables_dir, sql)
+
+
+MORE_CASES = [
+    ("explode_categories", P.explode_categories, P.EXPLODE_CATEGORIES_SQL),
+    ("category_mean_rating", P.category_mean_rating, P.CATEGORY_MEAN_RATING_SQL),
+    ("businesses_in_frequent_categories", P.businesses_in_frequent_categories, P.BUSINESSES_IN_FREQUENT_CATEGORIES_SQL),
+    ("minmax_scale_ratings", P.minmax_scale_ratings, P.MINMAX_SCALE_RATINGS_SQL),
+    ("rating_classes", P.rating_classes, P.RATING_CLASSES_SQL),
+    ("rating_class_distribution", P.rating_class_distribution, P.RATING_CLASS_DISTRIBUTION_SQL),
+    ("target_summary", P.target_summary, P.TARGET_SUMMARY_SQL),
+    ("reviewer_bias_profile", P.reviewer_bias_profile, P.REVIEWER_BIAS_PROFILE_SQL),
+    ("elevation_bins", B.elevation_bins, B.ELEVATION_BINS_SQL),
+    ("load_businesses", B.load_businesses, B.LOAD_BUSINESSES_SQL),
+    ("flatten_attributes", B.flatten_attributes, B.FLATTEN_ATTRIBUTES_SQL),
+    ("parse_profile_requests", T.parse_profile_requests, T.PARSE_PROFILE_REQUESTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_more_matches_sql(spark, request, which, name, job, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert_matches(job(spark, tables_dir), tables_dir, sql)
