@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratewise.functions import columns as C
 from ratewise.functions.constants import FLAGS, REGIONS
 from ratewise.operators import features as FE
-from ratewise.plans.ratings_jobs import normalized_ratings_frame
+from ratewise.plans.ratings_jobs import NORMALIZED_RATINGS_SQL, normalized_ratings_frame
 from ratewise.session import work_path
 from ratewise.sources.tables import read_businesses, read_elevations, write_and_reload, write_table
 
@@ -80,7 +80,6 @@ WHERE b.attributes IS NOT NULL AND b.categories IS NOT NULL AND {KEYWORD_SQL}
 
 
 def _compact_sql() -> str:
-    from ratewise.plans.ratings_jobs import NORMALIZED_RATINGS_SQL
     return compact_features_sql(NORMALIZED_RATINGS_SQL)
 
 
@@ -229,3 +228,28 @@ FLATTEN_ATTRIBUTES_SQL = """
 SELECT business_id, unnest(map_keys(attributes)) AS attribute, unnest(map_values(attributes)) AS value
 FROM businesses WHERE attributes IS NOT NULL
 """
+
+
+def regional_features_sql(ratings_sql: str) -> str:
+    """Reference SQL for the regional-cluster feature table."""
+    regions = ", ".join(f"('{r}', {i})" for i, r in enumerate(REGIONS))
+    cats = "list_distinct(list_filter(list_transform(string_split(categories, ','), lambda x: trim(x)), lambda x: x <> ''))"
+    base = compact_features_sql(ratings_sql).replace(
+        f"WHERE b.attributes IS NOT NULL AND b.categories IS NOT NULL AND {KEYWORD_SQL}",
+        f"WHERE b.attributes IS NOT NULL AND b.categories IS NOT NULL AND ({KEYWORD_SQL} OR {PREFIX_SQL})",
+    )
+    return f"""
+WITH feats AS ({base}),
+regions(region, label) AS (VALUES {regions}),
+kc AS (SELECT business_id, unnest({cats}) AS category FROM feats),
+rc AS (SELECT category, count(*) AS n FROM kc JOIN regions ON kc.category = regions.region GROUP BY 1),
+ranked AS (SELECT kc.business_id, regions.label,
+                  row_number() OVER (PARTITION BY kc.business_id ORDER BY rc.n DESC, kc.category) AS rn
+           FROM kc JOIN rc USING (category) JOIN regions ON kc.category = regions.region)
+SELECT feats.* EXCLUDE (split), CAST(ranked.label AS INTEGER) AS cluster_label, feats.split
+FROM feats LEFT JOIN ranked ON feats.business_id = ranked.business_id AND ranked.rn = 1
+"""
+
+
+# Reference SQL for the regional-cluster feature table.
+BUILD_REGIONAL_CLUSTER_FEATURES_SQL = regional_features_sql(NORMALIZED_RATINGS_SQL)

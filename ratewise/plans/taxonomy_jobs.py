@@ -171,3 +171,56 @@ FROM p
 
 # Reference SQL for parsed profile requests.
 PARSE_PROFILE_REQUESTS_SQL = _parse_sql()
+
+
+def _region_values_sql() -> str:
+    return ", ".join(f"('{r}', {i})" for i, r in enumerate(REGIONS))
+
+
+def phrase_vectors_sql(phrases_sql: str, dim: int = 64) -> str:
+    """CTE parts: `vec(phrase, vector, known_tokens)` and its long form `vl(phrase, i, v)` for `phrases(phrase)`."""
+    return f"""
+phrases AS ({phrases_sql}),
+tvl AS (SELECT token, unnest(vector) AS x, unnest(range(1, len(vector) + 1)) AS i FROM token_vectors),
+toks AS (SELECT phrase, unnest(regexp_extract_all(lower(phrase), '[\\p{{L}}\\p{{N}}]+')) AS token FROM phrases),
+nt AS (SELECT p.phrase, count(t.token) AS n_tokens, count(tv.token) AS known
+       FROM phrases p LEFT JOIN toks t USING (phrase) LEFT JOIN token_vectors tv ON tv.token = t.token GROUP BY 1),
+sums AS (SELECT t.phrase, tvl.i, sum(CAST(tvl.x AS DOUBLE)) AS s FROM toks t JOIN tvl USING (token) GROUP BY 1, 2),
+idx AS (SELECT unnest(range(1, {dim + 1})) AS i),
+vl AS (SELECT nt.phrase, idx.i,
+              CAST(CAST(CASE WHEN nt.n_tokens > 0 THEN coalesce(sums.s, 0) / nt.n_tokens ELSE 0 END AS FLOAT) AS DOUBLE) AS v
+       FROM nt CROSS JOIN idx LEFT JOIN sums ON sums.phrase = nt.phrase AND sums.i = idx.i),
+vec AS (SELECT vl.phrase, list(CAST(vl.v AS FLOAT) ORDER BY vl.i) AS vector, CAST(any_value(nt.known) AS INTEGER) AS known_tokens
+        FROM vl JOIN nt USING (phrase) GROUP BY vl.phrase),
+norms AS (SELECT phrase, sqrt(sum(v * v)) AS nrm FROM vl GROUP BY 1)"""
+
+
+# Reference SQL for the phrase-vector table.
+CACHE_CATEGORY_PHRASE_VECTORS_SQL = f"""
+WITH regions(region, label) AS (VALUES {_region_values_sql()}),
+{phrase_vectors_sql(
+    "SELECT DISTINCT trim(c) AS phrase FROM (SELECT unnest(string_split(categories, ',')) AS c FROM businesses "
+    "WHERE categories IS NOT NULL) WHERE trim(c) <> '' UNION SELECT region FROM regions")}
+SELECT phrase, vector, known_tokens FROM vec
+"""
+
+# Reference SQL for matching request categories to regional names.
+MATCH_REQUEST_CATEGORY_SQL = f"""
+WITH parsed AS ({PARSE_PROFILE_REQUESTS_SQL}),
+ok AS (SELECT request_id, category FROM parsed WHERE status = 'ok'),
+pieces AS (SELECT DISTINCT request_id, trim(p) AS phrase
+           FROM (SELECT request_id, unnest(string_split(category, ',')) AS p FROM ok WHERE category IS NOT NULL)
+           WHERE trim(p) <> ''),
+regions(region, label) AS (VALUES {_region_values_sql()}),
+{phrase_vectors_sql("SELECT phrase FROM pieces UNION SELECT region FROM regions")},
+sims AS (SELECT pc.request_id, r.region, r.label, sum(a.v * b.v) / (na.nrm * nb.nrm) AS sim
+         FROM pieces pc JOIN norms na ON na.phrase = pc.phrase CROSS JOIN regions r
+         JOIN norms nb ON nb.phrase = r.region
+         JOIN vl a ON a.phrase = pc.phrase JOIN vl b ON b.phrase = r.region AND b.i = a.i
+         WHERE na.nrm > 0 AND nb.nrm > 0
+         GROUP BY pc.request_id, pc.phrase, r.region, r.label, na.nrm, nb.nrm),
+best AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY round(sim, 12) DESC, region) AS rn FROM sims)
+SELECT ok.request_id, best.region AS matched, CAST(best.label AS INTEGER) AS cluster_label, best.sim AS similarity,
+       CASE WHEN best.region IS NULL THEN 'unknown' ELSE 'matched' END AS status
+FROM ok LEFT JOIN best ON best.request_id = ok.request_id AND best.rn = 1
+"""

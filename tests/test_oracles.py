@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pytest
 
+from ratewise.plans import advice_jobs as ADV
 from ratewise.plans import business_jobs as B
 from ratewise.plans import profile_jobs as P
 from ratewise.plans import ratings_jobs as R
@@ -67,3 +68,23 @@ MORE_CASES = [
 def test_more_matches_sql(spark, request, which, name, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_matches(job(spark, tables_dir), tables_dir, sql)
+
+
+ADVICE_CASES = [
+    ("build_regional_cluster_features", B.regional_features_frame, B.BUILD_REGIONAL_CLUSTER_FEATURES_SQL),
+    ("cache_category_phrase_vectors", T.phrase_vectors_frame, T.CACHE_CATEGORY_PHRASE_VECTORS_SQL),
+    ("match_request_category", T.match_request_category, T.MATCH_REQUEST_CATEGORY_SQL),
+    ("better_peers_for_requests", ADV.better_peers_for_requests, ADV.BETTER_PEERS_FOR_REQUESTS_SQL),
+    ("rank_weighted_peer_scores", ADV.rank_weighted_peer_scores, ADV.RANK_WEIGHTED_PEER_SCORES_SQL),
+    ("suggest_attributes", ADV.suggest_attributes, ADV.SUGGEST_ATTRIBUTES_SQL),
+    ("suggestion_diff", ADV.suggestion_diff, ADV.SUGGESTION_DIFF_SQL),
+    ("success_report", ADV.success_report, ADV.SUCCESS_REPORT_SQL),
+    ("advice_uplift_summary", ADV.advice_uplift_summary, ADV.ADVICE_UPLIFT_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", ADVICE_CASES, ids=[c[0] for c in ADVICE_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_advice_matches_sql(spark, request, which, name, job, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert_matches(job(spark, tables_dir), tables_dir, sql)
