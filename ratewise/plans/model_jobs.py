@@ -25,65 +25,74 @@ from ratewise.session import cut_lineage, work_path
 from ratewise.sources.tables import read_requests, write_table
 
 
+def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The compact feature table, materialized once: trainers run several actions over it."""
+    return cut_lineage(business_features_frame(spark, tables_dir))
+
+
+def _onehot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cut_lineage(onehot_features_frame(spark, tables_dir))
+
+
 def _report(df: DataFrame, spark: SparkSession, name: str) -> None:
     """Write a small metrics table next to the job's other outputs."""
     write_table(df, work_path(spark, name))
 
 
 def train_linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored, _ = M.linear_regression(onehot_features_frame(spark, tables_dir))
+    scored, _ = M.linear_regression(_onehot(spark, tables_dir))
     scored = cut_lineage(scored)
     _report(M.regression_metrics(scored, None), spark, "linear_regression_metrics")
     return scored
 
 
 def train_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = cut_lineage(M.logistic_regression(onehot_features_frame(spark, tables_dir)))
+    scored = cut_lineage(M.logistic_regression(_onehot(spark, tables_dir)))
     _report(M.classification_metrics(scored, F.col("y_class"), F.col("predicted")), spark, "logistic_metrics")
     return scored
 
 
 def train_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.naive_bayes(onehot_features_frame(spark, tables_dir))
+    return M.naive_bayes(_onehot(spark, tables_dir))
 
 
 def train_tree_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.tree_regressor(business_features_frame(spark, tables_dir))
+    return M.tree_regressor(_features(spark, tables_dir))
 
 
 def train_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.tree_classifier(business_features_frame(spark, tables_dir))
+    return M.tree_classifier(_features(spark, tables_dir))
 
 
 def train_boosted_regressor(spark: SparkSession, tables_dir: str, preset: str = "slow") -> DataFrame:
-    scored = cut_lineage(M.boosted_regressor(business_features_frame(spark, tables_dir), preset))
+    scored = cut_lineage(M.boosted_regressor(_features(spark, tables_dir), preset))
     _report(M.tolerance_accuracy(scored, 0.75, None), spark, "boosted_regressor_tolerance")
     return scored
 
 
 def train_boosted_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = cut_lineage(M.boosted_classifier(business_features_frame(spark, tables_dir)))
+    scored = cut_lineage(M.boosted_classifier(_features(spark, tables_dir)))
     _report(M.classification_metrics(scored, F.col("y_class"), F.col("predicted")), spark, "boosted_classifier_metrics")
     return scored
 
 
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = cut_lineage(M.random_forest(business_features_frame(spark, tables_dir)))
+    scored = cut_lineage(M.random_forest(_features(spark, tables_dir)))
     _report(M.tolerance_accuracy(scored, 0.75, None), spark, "random_forest_tolerance")
     return scored
 
 
 def train_mlp_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.mlp_classifier(business_features_frame(spark, tables_dir))
+    return M.mlp_classifier(_features(spark, tables_dir))
 
 
 def train_mlp_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.mlp_regressor(business_features_frame(spark, tables_dir))
+    return M.mlp_regressor(_features(spark, tables_dir))
 
 
 def stand_in_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact rows with a rating, y on 1..10 over them, and the stand-in prediction from raw average stars."""
-    feats = business_features_frame(spark, tables_dir).filter(F.col("rating").isNotNull())
+    feats = _features(spark, tables_dir).filter(F.col("rating").isNotNull())
     scaled = P.minmax_scale(feats, "rating", "y")
     valid = valid_review_frame(spark, tables_dir, ["review_id", "business_id", "stars"])
     avg = valid.groupBy("business_id").agg(F.avg("stars").alias("avg_stars"))
@@ -106,23 +115,23 @@ def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardized_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.standardized_coefficients(onehot_features_frame(spark, tables_dir))
+    return M.standardized_coefficients(_onehot(spark, tables_dir))
 
 
 def pca_projection(spark: SparkSession, tables_dir: str, k: int = 2, standardize: bool = True) -> DataFrame:
-    return M.pca_projection(onehot_features_frame(spark, tables_dir), k, standardize)
+    return M.pca_projection(_onehot(spark, tables_dir), k, standardize)
 
 
 def covariance_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.covariance_spectrum(business_features_frame(spark, tables_dir))
+    return M.covariance_spectrum(_features(spark, tables_dir))
 
 
 def discriminant_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.discriminant_projection(onehot_features_frame(spark, tables_dir))
+    return M.discriminant_projection(_onehot(spark, tables_dir))
 
 
 def kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.kmeans_segments(cut_lineage(onehot_features_frame(spark, tables_dir)))
+    return M.kmeans_segments(_onehot(spark, tables_dir))
 
 
 def kmodes_segments(spark: SparkSession, tables_dir: str, k: int = 7) -> DataFrame:
@@ -132,17 +141,17 @@ def kmodes_segments(spark: SparkSession, tables_dir: str, k: int = 7) -> DataFra
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.ml.regression import GBTRegressor
 
-    rows = M.tree_rows(business_features_frame(spark, tables_dir))
+    rows = M.tree_rows(_features(spark, tables_dir))
     model, _ = M.fit_and_score(rows, GBTRegressor(maxIter=20, maxDepth=4, stepSize=0.1, seed=0), M.TREE_FEATURES)
     return M.feature_importance(spark, model, M.TREE_FEATURES)
 
 
 def boosting_cv_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.boosting_cv_curve(cut_lineage(business_features_frame(spark, tables_dir)))
+    return M.boosting_cv_curve(_features(spark, tables_dir))
 
 
 def recursive_feature_elimination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.recursive_feature_elimination(cut_lineage(business_features_frame(spark, tables_dir)))
+    return M.recursive_feature_elimination(_features(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- main model
@@ -241,7 +250,7 @@ def sample_businesses(spark: SparkSession, tables_dir: str, n: int = 1000, seed:
 
 def holdout_split_exact(spark: SparkSession, tables_dir: str, test: float = 0.1, seed: int = 42) -> DataFrame:
     """Exact-size holdout: rank every row by its hash with a global sort, first ceil(q n) are test."""
-    r = regional_features_frame(spark, tables_dir).filter(
+    r = cut_lineage(regional_features_frame(spark, tables_dir)).filter(
         (F.col("split") == "train") & F.col("rating").isNotNull() & F.col("cluster_label").isNotNull()
     ).select("business_id", C.seeded_hash(seed, F.col("business_id")).alias("_h"))
     ranked = rank_by_sort(r, ["_h", "business_id"])

@@ -77,7 +77,7 @@ def category_rating_matrix(spark: SparkSession, tables_dir: str, min_count: int
 
 def category_svd_factors(spark: SparkSession, tables_dir: str, k: int = 32, min_count: int = 100) -> DataFrame:
     clusterable = T.cut_lineage(clusterable_categories(spark, tables_dir, min_count))
-    matrix = T.rating_matrix(business_features_frame(spark, tables_dir), clusterable)
+    matrix = T.cut_lineage(T.rating_matrix(business_features_frame(spark, tables_dir), clusterable))
     return T.svd_factors(matrix, clusterable, k)
 
 
