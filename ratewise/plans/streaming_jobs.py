@@ -52,13 +52,17 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def merge_reviews_and_ratings(spark: SparkSession, batch: DataFrame, base: str, horizon: int = 10) -> None:
-    """Merge raw review rows into the review store and recompute the ratings they affect.
-
-    Affected: the batch's users, hence every business those users reviewed.
-    Their ratings are recomputed from the stored reviews of those businesses
-    (user means from the full history of every user who reviewed them).
+    """Merge raw review rows into the review store and recompute what they affect.
+
+    A user's mean depends only on that user's reviews, so only the batch's
+    users get new means (from their own histories), stored in a user-mean
+    table. The businesses those users reviewed are then rated from their
+    reviews and the stored means of their reviewers; no other user's history
+    is read. Both steps are pure functions of the stored reviews, so a
+    replayed batch rewrites the same rows.
     """
     reviews_path = os.path.join(base, "reviews")
+    means_path = os.path.join(base, "user_means")
     ratings_path = os.path.join(base, "ratings")
     valid = R.validated_rows(batch, REVIEW_STORE_COLUMNS)
     once = append_new(spark, reviews_path, valid, ["review_id"])
@@ -67,11 +71,12 @@ def merge_reviews_and_ratings(spark: SparkSession, batch: DataFrame, base: str,
         return
     stored = stored.select(*REVIEW_STORE_COLUMNS)
     users = once.select("user_id").distinct()
-    businesses = stored.join(users, "user_id", "left_semi").select("business_id").distinct()
+    user_rows = stored.join(users, "user_id", "left_semi")
+    fresh_means = R.user_means_from_totals(R.review_day_totals(user_rows), horizon)
+    replace_keys(spark, means_path, fresh_means.select("user_id", "mean"), ["user_id"])
+    means = read_store(spark, means_path).select("user_id", "mean")
+    businesses = user_rows.select("business_id").distinct()
     biz_rows = stored.join(businesses, "business_id", "left_semi")
-    needed_users = biz_rows.select("user_id").distinct()
-    user_rows = stored.join(needed_users, "user_id", "left_semi")
-    means = R.user_means_from_totals(R.review_day_totals(user_rows), horizon)
     fresh = R.ratings_from_totals(R.review_day_totals(biz_rows), means, horizon)
     replace_keys(spark, ratings_path, fresh, ["business_id"])
 
