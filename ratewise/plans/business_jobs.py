@@ -198,8 +198,6 @@ def collapse_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.collapse_one_hot(onehot_features_frame(spark, tables_dir))
 
 
-# Reference SQL for the compact feature table.
-BUILD_BUSINESS_FEATURES_SQL = _compact_sql()
 
 # Reference SQL for elevation bins.
 ELEVATION_BINS_SQL = f"""
@@ -230,6 +228,10 @@ FROM businesses WHERE attributes IS NOT NULL
 """
 
 
+# Reference SQL for the compact feature table.
+BUILD_BUSINESS_FEATURES_SQL = _compact_sql()
+
+
 def regional_features_sql(ratings_sql: str) -> str:
     """Reference SQL for the regional-cluster feature table."""
     regions = ", ".join(f"('{r}', {i})" for i, r in enumerate(REGIONS))
@@ -253,3 +255,76 @@ FROM feats LEFT JOIN ranked ON feats.business_id = ranked.business_id AND ranked
 
 # Reference SQL for the regional-cluster feature table.
 BUILD_REGIONAL_CLUSTER_FEATURES_SQL = regional_features_sql(NORMALIZED_RATINGS_SQL)
+
+
+def _onehot_sql() -> str:
+    from ratewise.functions.constants import FLAGS, GROUP_KEYS, ONEHOT_LEVELS, PRICE_LEVELS
+
+    cols = [f"CASE WHEN attributes['{f}'] = 'True' THEN 1 ELSE 0 END AS {f}" for f in FLAGS]
+    for attr, levels in ONEHOT_LEVELS:
+        cols += [f"CASE WHEN attributes['{attr}'] = '{lv}' THEN 1 ELSE 0 END AS {attr}_{sfx}" for lv, sfx in levels]
+    cols += [f"CASE WHEN attributes['RestaurantsPriceRange2'] = '{p}' THEN 1 ELSE 0 END AS price_{p}" for p in PRICE_LEVELS]
+    for grp, keys in GROUP_KEYS:
+        cols += [f"CASE WHEN regexp_matches(coalesce(attributes['{grp}'], ''), '''{k}'':\\s*True') THEN 1 ELSE 0 END "
+                 f"AS {grp}_{k}" for k in keys]
+    return f"""
+WITH r AS ({NORMALIZED_RATINGS_SQL}),
+e AS ({ELEVATION_SQL})
+SELECT b.business_id, b.categories, r.rating, e.elevation, {", ".join(cols)}
+FROM businesses b LEFT JOIN r USING (business_id) LEFT JOIN e USING (business_id)
+WHERE b.attributes IS NOT NULL AND ({KEYWORD_SQL.replace('categories', "coalesce(categories, '')")} OR {PREFIX_SQL})
+"""
+
+
+# Reference SQL for the one-hot feature table.
+BUILD_ONEHOT_FEATURES_SQL = _onehot_sql()
+
+
+def _groups_sql() -> str:
+    from ratewise.functions.constants import GROUP_KEYS
+
+    rows = []
+    for grp, keys in GROUP_KEYS:
+        for k in keys:
+            v = f"attributes['{grp}']"
+            rows.append(f"""SELECT business_id, '{grp}' AS grp, '{k}' AS item,
+  CASE WHEN starts_with({v}, '{{') AND regexp_matches({v}, '''{k}'':\\s*True\\b') THEN 1.0
+       WHEN starts_with({v}, '{{') AND regexp_matches({v}, '''{k}'':\\s*False\\b') THEN 0.0 END AS flag FROM businesses""")
+    return "\nUNION ALL\n".join(rows)
+
+
+# Reference SQL for the group flags in long form.
+EXPAND_ATTRIBUTE_GROUPS_SQL = _groups_sql()
+
+
+def _frequency_sql() -> str:
+    cols = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in FE.CATEGORICALS)
+    names = ", ".join(FE.CATEGORICALS)
+    return f"""
+WITH f AS ({BUILD_BUSINESS_FEATURES_SQL}),
+l AS (SELECT business_id, split, attribute, level
+      FROM (SELECT business_id, split, {cols} FROM f) UNPIVOT INCLUDE NULLS (level FOR attribute IN ({names}))),
+n AS (SELECT attribute, level, count(*) AS n FROM l WHERE split = 'train' AND level IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT attribute, count(*) AS total FROM l WHERE split = 'train' AND level IS NOT NULL GROUP BY 1),
+s AS (SELECT attribute, level, n / total AS share FROM n JOIN t USING (attribute))
+SELECT l.business_id, l.attribute, l.level, s.share FROM l LEFT JOIN s USING (attribute, level)
+"""
+
+
+# Reference SQL for frequency-encoded categoricals.
+FREQUENCY_ENCODE_SQL = _frequency_sql()
+
+
+def _impute_sql() -> str:
+    cols = ", ".join(["elevation"] + FLAGS)
+    return f"""
+WITH f AS ({BUILD_BUSINESS_FEATURES_SQL}),
+l AS (SELECT business_id, feature, value
+      FROM (SELECT business_id, {cols} FROM f) UNPIVOT INCLUDE NULLS (value FOR feature IN ({cols}))),
+m AS (SELECT feature, coalesce(avg(value), 0) AS fill FROM l GROUP BY 1)
+SELECT business_id, feature, coalesce(value, fill) AS value, value IS NULL AS was_missing FROM l JOIN m USING (feature)
+"""
+
+
+# Reference SQL for mean imputation of the numeric features.
+IMPUTE_FEATURES_SQL = _impute_sql()

@@ -338,3 +338,73 @@ def evaluate_dropout_offline(spark: SparkSession, tables_dir: str, n: int = 1000
     counts = cmp_.agg(F.count(F.lit(1)).alias("sampled"), F.count_if(F.col("masked_rating") >= F.col("full_rating"))
                       .alias("not_fallen"))
     return counts.crossJoin(summary)
+
+
+def _stand_in_sql() -> str:
+    from ratewise.plans.business_jobs import BUILD_BUSINESS_FEATURES_SQL
+    from ratewise.plans.ratings_jobs import VALID_REVIEWS_SQL
+
+    return f"""
+f AS ({BUILD_BUSINESS_FEATURES_SQL}),
+fr AS (SELECT * FROM f WHERE rating IS NOT NULL),
+mm AS (SELECT min(rating) AS lo, max(rating) AS hi FROM fr),
+{VALID_REVIEWS_SQL},
+av AS (SELECT business_id, avg(stars) AS avg_stars FROM valid GROUP BY 1),
+sc AS (SELECT fr.business_id, fr.split, CASE WHEN hi = lo THEN 1.0 ELSE 1 + 9 * (rating - lo) / (hi - lo) END AS y,
+              1 + 9 * (av.avg_stars - 1) / 4 AS p
+       FROM fr CROSS JOIN mm LEFT JOIN av USING (business_id)),
+g AS (SELECT 'all' AS split, y, p FROM sc UNION ALL SELECT split, y, p FROM sc)"""
+
+
+# Reference SQL for regression metrics of the stand-in scorer.
+REGRESSION_METRICS_SQL = f"""WITH {_stand_in_sql()},
+m AS (SELECT split, avg(y) AS my FROM g GROUP BY 1)
+SELECT g.split, count(*) AS rows, avg((p - y) * (p - y)) AS mse, sqrt(avg((p - y) * (p - y))) AS rmse,
+       avg(abs(p - y)) AS mae,
+       CASE WHEN sum((y - my) * (y - my)) > 0 THEN 1 - sum((p - y) * (p - y)) / sum((y - my) * (y - my)) END AS r2
+FROM g JOIN m USING (split) GROUP BY g.split
+"""
+
+# Reference SQL for the share of predictions within 0.75 of the target.
+TOLERANCE_ACCURACY_SQL = f"""WITH {_stand_in_sql()}
+SELECT split, count(*) AS rows, count(*) FILTER (WHERE abs(p - y) <= 0.75) AS within,
+       count(*) FILTER (WHERE abs(p - y) <= 0.75) / count(*) AS share
+FROM g GROUP BY split
+"""
+
+# Reference SQL for class agreement of the stand-in scorer.
+CLASSIFICATION_METRICS_SQL = f"""WITH {_stand_in_sql()},
+c AS (SELECT CAST(greatest(1, round_even(y / 2, 0)) AS INTEGER) AS t,
+             CAST(greatest(1, round_even(p / 2, 0)) AS INTEGER) AS q FROM sc),
+tot AS (SELECT avg(CASE WHEN t = q THEN 1.0 ELSE 0.0 END) AS accuracy, avg(CAST((t - q) * (t - q) AS DOUBLE)) AS class_mse
+        FROM c)
+SELECT t AS true_class, q AS predicted_class, count(*) AS rows, any_value(accuracy) AS accuracy,
+       any_value(class_mse) AS class_mse
+FROM c CROSS JOIN tot GROUP BY 1, 2
+"""
+
+
+def _regional_sql() -> str:
+    from ratewise.plans.business_jobs import BUILD_REGIONAL_CLUSTER_FEATURES_SQL
+    return BUILD_REGIONAL_CLUSTER_FEATURES_SQL
+
+
+HASH_SQL = "CAST(concat('0x', substr(md5({s}), 1, 8)) AS BIGINT)"
+
+# Reference SQL for the evaluation sample of held-out businesses.
+SAMPLE_BUSINESSES_SQL = f"""
+WITH f AS ({_regional_sql()}),
+t AS (SELECT business_id, {HASH_SQL.format(s="concat('0:', business_id)")} AS h FROM f
+      WHERE split = 'test' AND cluster_label IS NOT NULL),
+r AS (SELECT business_id, row_number() OVER (ORDER BY h, business_id) AS draw FROM t)
+SELECT business_id, CAST(draw AS INTEGER) AS draw FROM r WHERE draw <= 1000
+"""
+
+# Reference SQL for the exact-size holdout split.
+HOLDOUT_SPLIT_EXACT_SQL = f"""
+WITH f AS ({_regional_sql()}),
+t AS (SELECT business_id, {HASH_SQL.format(s="concat('42:', business_id)")} AS h FROM f
+      WHERE split = 'train' AND rating IS NOT NULL AND cluster_label IS NOT NULL),
+r AS (SELECT business_id, row_number() OVER (ORDER BY h, business_id) AS k, count(*) OVER () AS n FROM t)
+SELECT business_id, CASE WHEN k <= ceil(0.1 * n) THEN 'test' ELSE 'train' END AS part FROM r
+"""

@@ -347,3 +347,19 @@ SELECT v.user_id, count(*) AS reviews, count(DISTINCT v.business_id) AS business
        avg(ba.biz_avg) AS avg_peer, avg(v.stars - ba.biz_avg) AS bias
 FROM valid v JOIN ba USING (business_id) JOIN um USING (user_id) GROUP BY v.user_id
 """
+
+
+# Reference SQL for the date-ordered star history of the busiest business.
+BUSINESS_RATING_TIMELINE_SQL = f"""
+WITH {VALID_REVIEWS_SQL},
+c AS (SELECT business_id, count(*) AS n FROM valid GROUP BY 1),
+b AS (SELECT business_id FROM c ORDER BY n DESC, business_id LIMIT 1),
+s AS (SELECT v.business_id, v.review_id, v.review_date, v.stars,
+             row_number() OVER (PARTITION BY v.business_id ORDER BY v.review_date, v.review_id) AS seq
+      FROM valid v JOIN b USING (business_id))
+SELECT business_id, CAST(seq AS INTEGER) AS seq, review_id, review_date, stars,
+       avg(stars) OVER (PARTITION BY business_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+           AS running_avg,
+       seq AS running_count
+FROM s
+"""

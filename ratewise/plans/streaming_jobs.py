@@ -167,3 +167,23 @@ def initialize_review_store(spark: SparkSession, history: DataFrame, store_dir:
 def shared_store(spark: SparkSession, name: str) -> str:
     shared_dir(spark)
     return work_path(spark, name)
+
+
+def _stream_sql():
+    from ratewise.plans.ratings_jobs import NORMALIZED_RATINGS_SQL, VALID_REVIEWS_SQL
+    from ratewise.plans.taxonomy_jobs import PARSE_PROFILE_REQUESTS_SQL
+
+    daily = f"""
+WITH {VALID_REVIEWS_SQL}
+SELECT business_id, review_date, count(*) AS reviews, sum(stars) AS stars_sum, sum(stars) / count(*) AS avg_stars
+FROM valid GROUP BY 1, 2
+"""
+    intake = f"""
+WITH p AS ({PARSE_PROFILE_REQUESTS_SQL})
+SELECT request_id, received_at, category, RestaurantsPriceRange2, elevation FROM p WHERE status = 'ok'
+"""
+    return NORMALIZED_RATINGS_SQL, daily, intake
+
+
+# Reference SQL: after the whole stream the live ratings equal the batch ratings.
+STREAM_NORMALIZED_RATINGS_SQL, STREAM_DAILY_REVIEW_COUNTS_SQL, STREAM_REQUEST_ADVICE_INTAKE_SQL = _stream_sql()

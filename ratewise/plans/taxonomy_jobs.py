@@ -224,3 +224,35 @@ SELECT ok.request_id, best.region AS matched, CAST(best.label AS INTEGER) AS clu
        CASE WHEN best.region IS NULL THEN 'unknown' ELSE 'matched' END AS status
 FROM ok LEFT JOIN best ON best.request_id = ok.request_id AND best.rn = 1
 """
+
+
+def _clusterable_sql(min_count: int = 100) -> str:
+    from ratewise.functions.constants import NON_CLUSTER_CATEGORIES
+    from ratewise.plans.profile_jobs import frequent_categories_sql
+
+    excluded = ", ".join("'" + c + "'" for c in list(REGIONS) + list(NON_CLUSTER_CATEGORIES))
+    return f"""
+WITH fc AS ({frequent_categories_sql(min_count)}),
+k AS (SELECT category, businesses FROM fc WHERE category NOT IN ({excluded}))
+SELECT category, businesses, CAST(row_number() OVER (ORDER BY category) - 1 AS INTEGER) AS idx FROM k
+"""
+
+
+# Reference SQL for the categories eligible for learned clustering.
+CLUSTERABLE_CATEGORIES_SQL = _clusterable_sql()
+
+
+def _rating_matrix_sql() -> str:
+    from ratewise.plans.business_jobs import BUILD_BUSINESS_FEATURES_SQL
+    from ratewise.plans.profile_jobs import CATS_SQL
+
+    return f"""
+WITH cc AS ({CLUSTERABLE_CATEGORIES_SQL}),
+f AS ({BUILD_BUSINESS_FEATURES_SQL}),
+e AS (SELECT business_id, rating, unnest({CATS_SQL}) AS category FROM f WHERE rating IS NOT NULL)
+SELECT e.business_id, e.category, cc.idx, e.rating AS value FROM e JOIN cc USING (category)
+"""
+
+
+# Reference SQL for the business-by-category rating matrix.
+CATEGORY_RATING_MATRIX_SQL = _rating_matrix_sql()

@@ -13,6 +13,9 @@ from ratewise.plans import business_jobs as B
 from ratewise.plans import profile_jobs as P
 from ratewise.plans import ratings_jobs as R
 from ratewise.plans import taxonomy_jobs as T
+from ratewise.plans import model_jobs as MJ
+from ratewise.plans import streaming_jobs as S
+from pyspark.sql import functions as F
 from tests.oracle import assert_matches
 
 CASES = [
@@ -88,3 +91,42 @@ ADVICE_CASES = [
 def test_advice_matches_sql(spark, request, which, name, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_matches(job(spark, tables_dir), tables_dir, sql)
+
+
+def _upsert(spark, d):
+    from ratewise.functions.columns import uniform_draw
+    from ratewise.sources.tables import read_reviews
+    import tempfile
+
+    raw = read_reviews(spark, d, ["review_id", "user_id", "business_id", "stars", "date"])
+    draw = uniform_draw(0, F.col("review_id"))
+    store = tempfile.mkdtemp(prefix="store-")
+    S.initialize_review_store(spark, raw.filter(draw < 0.9), store)
+    return S.merge_review_batch(spark, raw.filter(draw >= 0.9), store)
+
+
+LATE_CASES = [
+    ("stream_normalized_ratings", S.stream_normalized_ratings, S.STREAM_NORMALIZED_RATINGS_SQL),
+    ("stream_daily_review_counts", S.stream_daily_review_counts, S.STREAM_DAILY_REVIEW_COUNTS_SQL),
+    ("stream_request_advice_intake", S.stream_request_advice_intake, S.STREAM_REQUEST_ADVICE_INTAKE_SQL),
+    ("merge_review_batch", _upsert, S.STREAM_NORMALIZED_RATINGS_SQL),
+    ("regression_metrics", MJ.regression_metrics, MJ.REGRESSION_METRICS_SQL),
+    ("tolerance_accuracy", MJ.tolerance_accuracy, MJ.TOLERANCE_ACCURACY_SQL),
+    ("classification_metrics", MJ.classification_metrics, MJ.CLASSIFICATION_METRICS_SQL),
+    ("sample_businesses", MJ.sample_businesses, MJ.SAMPLE_BUSINESSES_SQL),
+    ("holdout_split_exact", MJ.holdout_split_exact, MJ.HOLDOUT_SPLIT_EXACT_SQL),
+    ("business_rating_timeline", P.business_rating_timeline, P.BUSINESS_RATING_TIMELINE_SQL),
+    ("clusterable_categories", T.clusterable_categories, T.CLUSTERABLE_CATEGORIES_SQL),
+    ("category_rating_matrix", T.category_rating_matrix, T.CATEGORY_RATING_MATRIX_SQL),
+    ("build_onehot_features", B.onehot_features_frame, B.BUILD_ONEHOT_FEATURES_SQL),
+    ("expand_attribute_groups", B.expand_attribute_groups, B.EXPAND_ATTRIBUTE_GROUPS_SQL),
+    ("frequency_encode", B.frequency_encode, B.FREQUENCY_ENCODE_SQL),
+    ("impute_features", B.impute_features, B.IMPUTE_FEATURES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", LATE_CASES, ids=[c[0] for c in LATE_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_late_matches_sql(spark, request, which, name, job, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert_matches(job(spark, tables_dir), tables_dir, sql)
