@@ -328,3 +328,64 @@ SELECT business_id, feature, coalesce(value, fill) AS value, value IS NULL AS wa
 
 # Reference SQL for mean imputation of the numeric features.
 IMPUTE_FEATURES_SQL = _impute_sql()
+
+
+def _pack_sql() -> str:
+    from ratewise.functions.constants import PACK_BITS
+
+    codes = []
+    for attr, kind, items in PACK_BITS:
+        if kind == "level":
+            terms = [f"CASE WHEN attributes['{attr}'] = '{it}' THEN {1 << i} ELSE 0 END" for i, it in enumerate(items)]
+        else:
+            v = f"attributes['{attr}']"
+            terms = [f"CASE WHEN starts_with({v}, '{{') AND regexp_matches({v}, '''{it}'':\\s*True\\b') THEN {1 << i} ELSE 0 END"
+                     for i, it in enumerate(items)]
+        codes.append(f"CAST(coalesce({' + '.join(terms)}, 0) AS INTEGER) AS {attr}")
+    return f"""
+WITH e AS ({ELEVATION_BINS_SQL})
+SELECT b.business_id, {", ".join(codes)}, e.bin AS elevation_bin
+FROM businesses b LEFT JOIN e USING (business_id) WHERE b.attributes IS NOT NULL
+"""
+
+
+# Reference SQL for the packed attribute codes.
+PACK_ATTRIBUTE_FLAGS_SQL = _pack_sql()
+
+
+def _standardize_sql() -> str:
+    cols = FE.onehot_int_columns() + ["elevation"]
+    names = ", ".join(cols)
+    casts = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in cols if c != "elevation")
+    return f"""
+WITH o AS ({BUILD_ONEHOT_FEATURES_SQL}),
+x AS (SELECT business_id, {casts}, coalesce(elevation, 0.0) AS elevation,
+             {DRAW_SQL.format(s="concat('0:', business_id)")} <= 0.8 AS train FROM o),
+l AS (SELECT business_id, train, feature, value FROM x UNPIVOT (value FOR feature IN ({names}))),
+s AS (SELECT feature, avg(value) AS mu, stddev_pop(value) AS sd FROM l WHERE train GROUP BY 1)
+SELECT business_id, feature, CASE WHEN sd = 0 THEN 0.0 ELSE (value - mu) / sd END AS z FROM l JOIN s USING (feature)
+"""
+
+
+# Reference SQL for z-scored one-hot features.
+STANDARDIZE_FEATURES_SQL = _standardize_sql()
+
+
+def _collapse_sql() -> str:
+    parts = []
+    for attr, cols in FE.collapse_groups():
+        top = f"greatest({', '.join(c for c, _ in cols)})"
+        case = " ".join(f"WHEN {c} = {top} THEN '{name}'" for c, name in cols)
+        parts.append(f"SELECT business_id, '{attr}' AS attribute, CASE {case} END AS level FROM o")
+    return f"""
+WITH o AS ({BUILD_ONEHOT_FEATURES_SQL}),
+l AS ({' UNION ALL '.join(parts)}),
+n AS (SELECT attribute, level, count(*) AS n FROM l GROUP BY 1, 2),
+t AS (SELECT attribute, count(*) AS total FROM l GROUP BY 1)
+SELECT l.business_id, l.attribute, l.level, n.n / t.total AS share
+FROM l JOIN n USING (attribute, level) JOIN t USING (attribute)
+"""
+
+
+# Reference SQL for collapsed one-hot groups with their shares.
+COLLAPSE_ONE_HOT_SQL = _collapse_sql()

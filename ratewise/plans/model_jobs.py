@@ -408,3 +408,23 @@ t AS (SELECT business_id, {HASH_SQL.format(s="concat('42:', business_id)")} AS h
 r AS (SELECT business_id, row_number() OVER (ORDER BY h, business_id) AS k, count(*) OVER () AS n FROM t)
 SELECT business_id, CASE WHEN k <= ceil(0.1 * n) THEN 'test' ELSE 'train' END AS part FROM r
 """
+
+
+def _mask_sql() -> str:
+    feats = sorted(FLAGS + CATEGORICALS + ["elevation"])
+    items = ", ".join(f"struct_pack(feature := '{f}', v := CAST({f} AS VARCHAR))" for f in feats)
+    return f"""
+WITH s AS ({SAMPLE_BUSINESSES_SQL}),
+f AS ({_regional_sql()}),
+e AS (SELECT business_id, list_filter([{items}], lambda x: x.v IS NOT NULL) AS elig,
+             2 + {HASH_SQL.format(s="concat('0:m:', business_id)")} % 3 AS m
+      FROM f WHERE business_id IN (SELECT business_id FROM s)),
+p AS (SELECT business_id, elig, unnest(range(1, m + 1)) AS j FROM e WHERE len(elig) > 0),
+c AS (SELECT business_id,
+             elig[{HASH_SQL.format(s="concat('0:', j, ':', business_id)")} % len(elig) + 1] AS x FROM p)
+SELECT DISTINCT business_id, x.feature AS feature, x.v AS old_value FROM c
+"""
+
+
+# Reference SQL for the blanked features of sampled businesses.
+MASK_RANDOM_ATTRIBUTES_SQL = _mask_sql()

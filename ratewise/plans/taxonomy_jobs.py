@@ -256,3 +256,44 @@ SELECT e.business_id, e.category, cc.idx, e.rating AS value FROM e JOIN cc USING
 
 # Reference SQL for the business-by-category rating matrix.
 CATEGORY_RATING_MATRIX_SQL = _rating_matrix_sql()
+
+
+def _pair_sql() -> str:
+    return f"""
+WITH cc AS ({CLUSTERABLE_CATEGORIES_SQL}),
+{phrase_vectors_sql("SELECT category AS phrase FROM cc")},
+nz AS (SELECT phrase, nrm FROM norms WHERE nrm > 0),
+pairs AS (SELECT a.phrase AS l, b.phrase AS r, a.nrm AS na, b.nrm AS nb FROM nz a JOIN nz b ON a.phrase < b.phrase),
+dots AS (SELECT pairs.l, pairs.r, sum(x.v * y.v) / (pairs.na * pairs.nb) AS c
+         FROM pairs JOIN vl x ON x.phrase = pairs.l JOIN vl y ON y.phrase = pairs.r AND y.i = x.i
+         GROUP BY pairs.l, pairs.r, pairs.na, pairs.nb)"""
+
+
+# Reference SQL for cosine distances between clusterable categories.
+CATEGORY_PAIRWISE_DISTANCES_SQL = f"""{_pair_sql()}
+SELECT l AS "left", r AS "right", 1 - c AS distance FROM dots
+"""
+
+# Reference SQL for single-linkage groups at distance 0.32 (reachability by a recursive query).
+SINGLE_LINKAGE_CATEGORY_GROUPS_SQL = f"""{_pair_sql().replace("WITH cc AS", "WITH RECURSIVE cc AS", 1)},
+nodes AS (SELECT phrase AS node FROM nz),
+edges AS (SELECT l AS a, r AS b FROM dots WHERE 1 - c <= 0.32 UNION SELECT r, l FROM dots WHERE 1 - c <= 0.32),
+reach(node, other) AS (SELECT node, node FROM nodes
+                       UNION SELECT reach.node, edges.b FROM reach JOIN edges ON edges.a = reach.other),
+g AS (SELECT node, min(other) AS group_id FROM reach GROUP BY 1)
+SELECT node AS category, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g
+"""
+
+# Reference SQL for the five nearest phrases of every phrase.
+CATEGORY_NEAREST_NEIGHBORS_SQL = f"""
+WITH regions(region, label) AS (VALUES {_region_values_sql()}),
+{phrase_vectors_sql(
+    "SELECT DISTINCT trim(c) AS phrase FROM (SELECT unnest(string_split(categories, ',')) AS c FROM businesses "
+    "WHERE categories IS NOT NULL) WHERE trim(c) <> '' UNION SELECT region FROM regions")},
+nz AS (SELECT phrase, nrm FROM norms WHERE nrm > 0),
+sims AS (SELECT a.phrase, b.phrase AS neighbor, sum(x.v * y.v) / (a.nrm * b.nrm) AS similarity
+         FROM nz a JOIN nz b ON a.phrase <> b.phrase JOIN vl x ON x.phrase = a.phrase
+         JOIN vl y ON y.phrase = b.phrase AND y.i = x.i GROUP BY a.phrase, b.phrase, a.nrm, b.nrm),
+r AS (SELECT *, row_number() OVER (PARTITION BY phrase ORDER BY round(similarity, 6) DESC, neighbor) AS rank FROM sims)
+SELECT phrase, CAST(rank AS INTEGER) AS rank, neighbor, similarity FROM r WHERE rank <= 5
+"""

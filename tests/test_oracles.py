@@ -130,3 +130,25 @@ LATE_CASES = [
 def test_late_matches_sql(spark, request, which, name, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_matches(job(spark, tables_dir), tables_dir, sql)
+
+
+LAST_CASES = [
+    ("pack_attribute_flags", B.pack_attribute_flags, B.PACK_ATTRIBUTE_FLAGS_SQL),
+    ("standardize_features", B.standardize_features, B.STANDARDIZE_FEATURES_SQL),
+    ("collapse_one_hot", B.collapse_one_hot, B.COLLAPSE_ONE_HOT_SQL),
+    ("mask_random_attributes", MJ.mask_random_attributes, MJ.MASK_RANDOM_ATTRIBUTES_SQL),
+    ("category_pairwise_distances", T.category_pairwise_distances, T.CATEGORY_PAIRWISE_DISTANCES_SQL),
+    ("single_linkage_category_groups", T.single_linkage_category_groups, T.SINGLE_LINKAGE_CATEGORY_GROUPS_SQL),
+    ("category_nearest_neighbors", T.category_nearest_neighbors, T.CATEGORY_NEAREST_NEIGHBORS_SQL),
+    ("distances_at_low_threshold", lambda s, d: T.category_pairwise_distances(s, d, 5),
+     T.CATEGORY_PAIRWISE_DISTANCES_SQL.replace("HAVING count(*) > 100", "HAVING count(*) > 5")),
+    ("single_linkage_at_low_threshold", lambda s, d: T.single_linkage_category_groups(s, d, 0.32, 5),
+     T.SINGLE_LINKAGE_CATEGORY_GROUPS_SQL.replace("HAVING count(*) > 100", "HAVING count(*) > 5")),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", LAST_CASES, ids=[c[0] for c in LAST_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_last_matches_sql(spark, request, which, name, job, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert_matches(job(spark, tables_dir), tables_dir, sql)
