@@ -61,6 +61,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint to the shared folder (survives executor loss)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write `df` as a Parquet table in the shared folder and return a scan of it.
+
+    The table survives executor loss, and the returned frame starts from a
+    plain scan: unlike a checkpoint it carries no constraints of the plan that
+    produced it, so iterative jobs keep a constant planning cost per round.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -310,3 +310,79 @@ def test_star_model_beats_mean_on_planted_signal(spark):
     again = M.score_with(model, shares, order, te).select("business_id", "prediction").toPandas()
     merged = scored.merge(again, on="business_id", suffixes=("", "_loaded"))
     assert np.allclose(merged.prediction, merged.prediction_loaded)
+
+
+def test_svd_factors_match_numpy(spark, sf001):
+    matrix = TJ.category_rating_matrix(spark, sf001, 5).toPandas()
+    cats = TJ.clusterable_categories(spark, sf001, 5).toPandas().sort_values("idx")
+    assert len(matrix) > 0
+    rows = {b: i for i, b in enumerate(sorted(matrix.business_id.unique()))}
+    a = np.zeros((len(rows), len(cats)))
+    for r in matrix.itertuples():
+        a[rows[r.business_id], r.idx] = r.value
+    _, s, vt = np.linalg.svd(a, full_matrices=False)
+    got = TJ.category_svd_factors(spark, sf001, 32, 5).toPandas()
+    k = got.component.max()
+    assert np.allclose(sorted(got.groupby("component").singular_value.first(), reverse=True), s[:k], rtol=1e-6)
+    name_to_idx = dict(zip(cats.category, cats.idx))
+    for j in range(1, k + 1):
+        gaps = [abs(s[j - 1] - s[t]) for t in range(len(s)) if t != j - 1]
+        if min(gaps) < 1e-6 * s[0]:
+            continue
+        comp = got[got.component == j]
+        v = np.zeros(len(cats))
+        for r in comp.itertuples():
+            v[name_to_idx[r.category]] = r.value
+        ref = vt[j - 1]
+        sign = 1.0 if v @ ref >= 0 else -1.0
+        assert np.allclose(sign * v, ref, atol=1e-5)
+
+
+def test_complete_linkage_on_phrase_vectors_brute_force(spark, sf001):
+    k = 6
+    dist = {(r["left"], r["right"]): r["distance"] for r in TJ.category_pairwise_distances(spark, sf001, 5).collect()}
+    names = sorted({x for pair in dist for x in pair})
+    assert len(names) > k
+    clusters = [frozenset([n]) for n in names]
+    while len(clusters) > k:
+        best = None
+        for i in range(len(clusters)):
+            for j in range(i + 1, len(clusters)):
+                h = max(dist[tuple(sorted((x, y)))] for x in clusters[i] for y in clusters[j])
+                key = (round(h, 12), min(clusters[i] | clusters[j]), max(min(clusters[i]), min(clusters[j])))
+                if best is None or key < best[0]:
+                    best = (key, i, j)
+        _, i, j = best
+        clusters = [c for t, c in enumerate(clusters) if t not in (i, j)] + [clusters[i] | clusters[j]]
+    got = {}
+    for r in TJ.complete_linkage_category_clusters(spark, sf001, k, 5).collect():
+        got.setdefault(r["cluster_label"], set()).add(r["category"])
+    assert {frozenset(g) for g in got.values()} == set(clusters)
+
+
+def test_naive_bayes_matches_numpy(spark, sf001):
+    from ratewise.operators import models as M
+
+    oh = B.onehot_features_frame(spark, sf001)
+    rows = M.onehot_rows(oh)
+    rows = M.with_scaled(rows, "rating", "s", 1.0, 10.0, M.train_bounds(rows, "rating", F.col("part") == "train"))
+    rows = rows.withColumn("y_class", M.class_of_scaled(F.col("s"))).toPandas()
+    cols = M.onehot_feature_names()
+    tr, te = rows[rows.part == "train"], rows[rows.part == "test"]
+    x = tr[cols].to_numpy(dtype=float)
+    eps = 1e-9 * x.var(axis=0).max()
+    classes = sorted(tr.y_class.unique())
+    stats = {c: (len(tr[tr.y_class == c]) / len(tr), tr[tr.y_class == c][cols].to_numpy(float).mean(axis=0),
+                 tr[tr.y_class == c][cols].to_numpy(float).var(axis=0) + eps) for c in classes}
+
+    def predict(v):
+        scores = []
+        for c in classes:
+            prior, mu, var = stats[c]
+            scores.append(np.log(prior) - 0.5 * np.sum(np.log(2 * np.pi * var) + (v - mu) ** 2 / var))
+        return classes[int(np.argmax(scores))]
+
+    exp = {r.business_id: predict(np.array([getattr(r, c) for c in cols], dtype=float)) for r in te.itertuples()}
+    got = {r["business_id"]: r["predicted"] for r in M.naive_bayes(oh).collect()}
+    agree = sum(got[b] == exp[b] for b in exp) / max(len(exp), 1)
+    assert agree >= 0.95
