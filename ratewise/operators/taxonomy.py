@@ -3,8 +3,9 @@
 Everything here works on the category vocabulary, whose size is set by the
 frequency threshold and not by the number of reviews. Linkage runs as
 DataFrame rounds (nearest neighbour per cluster, merge of mutual pairs,
-complete-linkage update by `groupBy.max`), checkpointing each round so the
-lineage stays short; connected components run as min-label propagation.
+complete-linkage update by `groupBy.max`), writing each round's state to the
+shared folder so the plan stays flat; connected components run as min-label
+propagation.
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ def pairwise_distances(vectors: DataFrame, name: str = "category", vec: str = "v
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """node -> component = smallest node name reachable through `edges` (src, dst).
 
-    Min-label propagation with pointer jumping; one checkpoint per round.
+    Min-label propagation with pointer jumping; one written table per round.
     """
     und = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
         edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
