@@ -39,6 +39,24 @@ def top_n_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column], n:
     return stage1.withColumn(rank_col, F.row_number().over(w2)).filter(F.col(rank_col) <= n)
 
 
+def rank_within_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Exact 1-based rank of every row inside its key by `order`, with no key held by one task.
+
+    Rows are range-partitioned on (keys, order), so a large key spans several
+    partitions. Each partition numbers its own rows per key; the row counts of
+    each (partition, key), a table of at most partitions x keys rows, give each
+    partition's offset within the key.
+    """
+    keys = list(keys)
+    parted = df.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn("_pid", F.spark_partition_id())
+    local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order)))
+    counts = local.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    ranked = local.join(offsets, ["_pid", *keys])
+    return ranked.withColumn(rank_col, (F.col("_local") + F.col("_off")).cast("int")).drop("_pid", "_local", "_off")
+
+
 # ---------------------------------------------------------------- businesses
 
 

@@ -286,3 +286,15 @@ def test_dates_of_day_pattern(spark):
     df = spark.createDataFrame([("2016-02-29",), ("2016-02-30",), ("2016-2-1",), ("2019-05-06 01:02:03",)], "d string")
     got = [r["x"] for r in df.select(R.review_day(F.col("d")).alias("x")).collect()]
     assert got == [dt.date(2016, 2, 29), None, None, dt.date(2019, 5, 6)]
+
+
+def test_rank_within_keys_matches_window(spark):
+    from pyspark.sql import Window
+
+    rows = [("hot" if i % 10 else f"k{i % 7}", f"b{i:04d}", float((i * 53) % 97)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, id string, v double").repartition(16)
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = {(r["k"], r["id"]): r["rank"] for r in P.rank_within_keys(df, ["k"], order).collect()}
+    exp = {(r["k"], r["id"]): r["r"] for r in
+           df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy(*order))).collect()}
+    assert got == exp
