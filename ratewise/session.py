@@ -30,8 +30,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ratew
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from `spark.checkpoint.dir`. Only when the session names none (a
-    local development session) is a fresh private folder created and set.
+    Read from `spark.checkpoint.dir`. Only a local session that names none gets a
+    fresh private folder: on a cluster, executors could not see each other's files
+    in one, so there a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -39,6 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="ratewise-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
