@@ -23,19 +23,20 @@ from pyspark.sql import functions as F
 from ratewise.llm.pieces import LONGEST, ByteLevelBpe, Remembered, load_bpe
 
 
-#: Pieces whose words are the same in every prefix.
-PLAIN = re.compile(r" ?[^\s']+")
+#: Pieces whose words are the same in every prefix: without contractions, and with single line breaks at most.
+PLAIN = re.compile(r" ?[^\s']+(?:\n[^\s']+)*")
 
 
 class PrefixCounter:
     """Token counts of all prefixes of a piece of text."""
 
     #: Prefixes and pairs of tokens that are remembered at a time.
-    MOST = 400_000
+    MOST = 800_000
 
     def __init__(self, bpe: ByteLevelBpe):
         self.bpe = bpe
         self.longest = max(map(len, bpe.vocabulary))
+        self.tokens = {token: token for token in bpe.vocabulary}
         self.fits: dict[tuple[str, str], bool] = {}
         #: For each prefix of a word: its tokens, the last of them, and the steps that led there.
         self.known: dict[str, tuple[int, str, bytes]] = {"": (0, "", b"")}
@@ -55,15 +56,15 @@ class PrefixCounter:
             return self.long_word(chars)
         if len(self.known) >= self.MOST:
             self.known = {"": (0, "", b"")}
-        known, end = self.known, len(chars)
+        known, tokens, end = self.known, self.tokens, len(chars)
         while chars[:end] not in known:
             end -= 1
         before = known[chars[:end]]
         while end < len(chars):
             end += 1
             for start in range(max(0, end - self.longest), end):
-                token = chars[start:end]
-                if token in self.bpe.vocabulary:
+                token = tokens.get(chars[start:end])
+                if token:
                     n, last, _ = known[chars[:start]]
                     if not n or self.follows(last, token):
                         break
@@ -76,7 +77,7 @@ class PrefixCounter:
         for end in range(1, len(chars) + 1):
             for start in range(max(0, end - self.longest), end):
                 n, last = states[start]
-                if chars[start:end] in self.bpe.vocabulary and (not n or self.follows(last, chars[start:end])):
+                if chars[start:end] in self.tokens and (not n or self.follows(last, chars[start:end])):
                     break
             states.append((n + 1, chars[start:end]))
         return bytes([(b - a) & 255 for (a, _), (b, _) in pairwise(states)])
