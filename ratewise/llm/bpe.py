@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ratewise.llm.pieces import SPLIT_PATTERN, Remembered, cut
 
 #: Characters of text in a block.
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 12_000_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -46,10 +46,15 @@ def token_bytes(path: str) -> dict[int, bytes]:
     return {i: token for token, i in load_ranks(path).items()}
 
 
+def decode_ids(ids: bytes, table: dict[int, bytes]) -> bytes:
+    """The bytes of little-endian unsigned 32-bit token ids."""
+    return b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def packed(numbers: np.ndarray) -> bytes:
     """Small 32-bit numbers, compressed byte plane by byte plane."""
     planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    return zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
 
 
 def unpacked(data: bytes) -> np.ndarray:
@@ -57,6 +62,19 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+def packed_strings(parts: list[bytes]) -> bytes:
+    """Byte strings in a row, compressed together; sorted ones take least room."""
+    lengths = packed(np.fromiter(map(len, parts), np.int64, len(parts)))
+    return len(lengths).to_bytes(8, "little") + lengths + zstandard.ZstdCompressor(level=3).compress(b"".join(parts))
+
+
+def unpacked_strings(data: bytes) -> list[bytes]:
+    cut_at = 8 + int.from_bytes(data[:8], "little")
+    ends = np.cumsum(unpacked(data[8:cut_at]), dtype=np.int64).tolist()
+    whole = zstandard.ZstdDecompressor().decompress(data[cut_at:])
+    return [whole[a:b] for a, b in zip([0, *ends], ends)]
+
+
 def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The rows in groups of at most BLOCK_CHARS characters and one more text."""
     for batch in batches:
@@ -70,9 +88,13 @@ def words_of(text: str | None) -> list[str]:
     return [f" {first}", *rest]
 
 
-def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text",
+                 decoded: bool = False) -> DataFrame:
     """One row per row of `docs`: doc_id, n_tokens and token_ids, for the rank file `ranks`.
 
+    With `decoded`, the bytes that the ids stand for are added at once, which saves
+    a second pass through Python.
+
     `token_ids` are little-endian unsigned 32-bit integers. A null text counts as
     an empty one, which has no tokens. Repeated rows each get their row, and no
     other column is looked at.
@@ -80,21 +102,25 @@ def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
     id_type = docs.schema[id_col].dataType
     wanted = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).alias("text"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = "block string, bucket int, doc_ids array<string>, sizes binary, places binary"
+    parts = "block string, bucket int, doc_ids array<string>, sizes binary, places binary, words binary"
 
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get().partitionId()
         for number, rows in enumerate(blocks(batches)):
-            texts = [words_of(t) for t in rows["text"]]
-            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-            index = dict(zip(dict.fromkeys(chain.from_iterable(texts)), count()))
-            order = np.fromiter(map(index.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
-            # Frequent words get small numbers, which take less room.
-            numbers = np.empty(len(index), np.int64)
-            numbers[np.argsort(-np.bincount(order), kind="stable")] = np.arange(len(index))
-            words = np.array(list(index), object)
-            bucket = np.fromiter((zlib.crc32(w.encode("utf-8", "replace")) % buckets for w in index), np.int64, len(index))
-            by_bucket = np.argsort(bucket, kind="stable")
+            # Texts are cut twice, since all their words at once would take more memory than the texts.
+            words = sorted(set(chain.from_iterable(map(words_of, rows["text"]))))
+            index = dict(zip(words, count()))
+            texts = [np.fromiter(map(index.__getitem__, words_of(t)), np.int32) for t in rows["text"]]
+            sizes, order = np.fromiter(map(len, texts), np.int64, len(texts)), np.concatenate(texts)
+            del texts, index
+            words = [w.encode("utf-8", "replace") for w in words]
+            bucket = np.fromiter((zlib.crc32(w) % buckets for w in words), np.int64, len(words))
+            # Numbers go by how often a word occurs, to a power of two, then by bucket: frequent words get small
+            # ones, and a bucket's are mostly in a row, which both take little room.
+            often = np.log2(np.bincount(order)).astype(np.int64)
+            numbers = np.empty(len(words), np.int64)
+            numbers[np.lexsort((bucket, -often))] = np.arange(len(words))
+            by_bucket = np.lexsort((numbers, bucket))
             shares = np.split(by_bucket, np.flatnonzero(np.diff(bucket[by_bucket])) + 1)
             # The layout of the block, then its words by bucket.
             yield pd.DataFrame({
@@ -102,38 +128,36 @@ def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
                 "bucket": [task % buckets, *(int(bucket[s[0]]) for s in shares)],
                 "doc_ids": [rows["doc_id"].tolist(), *[None] * len(shares)],
                 "sizes": [packed(sizes), *[None] * len(shares)],
-                "places": [packed(numbers[order]), *(packed(numbers[s]) for s in shares)],
-                "words": [None, *(words[s].tolist() for s in shares)],
+                "places": [packed(numbers[order]), *(packed(np.diff(numbers[s], prepend=0)) for s in shares)],
+                "words": [None, *(packed_strings([words[i] for i in s.tolist()]) for s in shares)],
             })
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = load_encoding(ranks)
-        known = Remembered(lambda piece: np.asarray(encoding.encode_ordinary(piece), "<u4").tobytes())
+        known = Remembered(lambda piece: np.asarray(encoding.encode_ordinary(piece), "<u4").tobytes(), 300_000)
+
+        def ids(data: bytes) -> bytes:
+            words = [w.decode() for w in unpacked_strings(data)]
+            return packed_strings([known.value(w[1:]) if w[:1] == " " else known[w] for w in words])
+
         for batch in batches:
-            found = [
-                None if words is None else [known.value(w[1:]) if w[:1] == " " else known[w] for w in words]
-                for words in batch.pop("words")
-            ]
-            yield batch.assign(
-                ids=[None if f is None else b"".join(f) for f in found],
-                lengths=[None if f is None else packed(np.fromiter(map(len, f), np.int64, len(f)) // 4) for f in found],
-            )
+            yield batch.assign(words=[None if data is None else ids(data) for data in batch["words"]])
 
     def assemble(block: pd.DataFrame) -> pd.DataFrame:
         ids: dict[int, bytes] = {}
-        for places, lengths, data in block.loc[block["ids"].notna(), ["places", "lengths", "ids"]].itertuples(index=False):
-            ends = 4 * np.cumsum(unpacked(lengths), dtype=np.int64)
-            starts = np.r_[0, ends[:-1]]
-            ids.update(zip(unpacked(places).tolist(), (data[a:b] for a, b in zip(starts.tolist(), ends.tolist()))))
+        for places, words in block.loc[block["words"].notna(), ["places", "words"]].itertuples(index=False):
+            ids.update(zip(np.cumsum(unpacked(places), dtype=np.int64).tolist(), unpacked_strings(words)))
         layout = block[block["sizes"].notna()].iloc[0]
         order = unpacked(layout["places"])
         ends = np.cumsum(unpacked(layout["sizes"]), dtype=np.int64)
         texts = [b"".join(map(ids.__getitem__, order[a:b].tolist())) for a, b in zip(np.r_[0, ends[:-1]], ends)]
-        return pd.DataFrame({"doc_id": list(layout["doc_ids"]), "n_tokens": [len(t) // 4 for t in texts], "token_ids": texts})
+        rows = pd.DataFrame({"doc_id": list(layout["doc_ids"]), "n_tokens": [len(t) // 4 for t in texts], "token_ids": texts})
+        return rows.assign(decoded=[decode_ids(t, token_bytes(ranks)) for t in texts]) if decoded else rows
 
-    words = wanted.mapInPandas(explode, f"{parts}, words array<string>").repartition(buckets, "bucket")
-    encoded = words.mapInPandas(encode, f"{parts}, ids binary, lengths binary")
-    whole = encoded.groupBy("block").applyInPandas(assemble, "doc_id string, n_tokens bigint, token_ids binary")
+    encoded = wanted.mapInPandas(explode, parts).repartition(buckets, "bucket").mapInPandas(encode, parts)
+    whole = encoded.groupBy("block").applyInPandas(
+        assemble, "doc_id string, n_tokens bigint, token_ids binary" + ", decoded binary" * decoded
+    )
     return whole.withColumn("doc_id", F.col("doc_id").cast(id_type))
 
 
@@ -146,6 +170,6 @@ def decode_tokens(token_ids: Column, ranks: str) -> Column:
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
         table = token_bytes(ranks)
-        return ids.map(lambda data: b"".join(map(table.__getitem__, np.frombuffer(data, "<u4").tolist())), na_action="ignore")
+        return ids.map(lambda data: decode_ids(data, table), na_action="ignore")
 
     return decode(token_ids)

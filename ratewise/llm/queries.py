@@ -92,10 +92,9 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_and_decode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     ranks = tokenizer_path("byte_bpe_50k.tiktoken")
-    encoded = bpe.encode_texts(read(spark, tables_dir, "documents"), ranks)
+    encoded = bpe.encode_texts(read(spark, tables_dir, "documents"), ranks, decoded=True)
     return encoded.select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_tokens(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 
