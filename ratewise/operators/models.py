@@ -100,10 +100,9 @@ def fit_and_score(rows: DataFrame, estimator, feature_cols: Sequence[str], label
     return model, model.transform(data)
 
 
-def max_bins_for(rows: DataFrame, col: str = "elevation", cap: int = 4096) -> int:
-    """Enough bins to split between every distinct value of the continuous feature, up to a cap."""
-    n = rows.agg(F.approx_count_distinct(col).alias("n")).first()["n"] or 0
-    return int(min(max(32, n + 8), cap))
+def max_bins_for(rows: DataFrame, col: str = "elevation") -> int:
+    """Enough bins to split between every two distinct values of the continuous feature."""
+    return max(32, rows.select(col).distinct().count() + 1)
 
 
 def tree_regressor(features: DataFrame) -> DataFrame:
@@ -267,8 +266,8 @@ def mlp_regressor(features: DataFrame, hidden: Sequence[int] = (128, 32, 10), bi
 def regression_metrics(scored: DataFrame, group: str | None = "split", y: str = "y", p: str = "prediction") -> DataFrame:
     """rows, mse, rmse, mae, r2 per group value and for 'all'."""
     def agg(df):
-        mean_y = F.avg(y).over(Window.partitionBy("_g"))
-        d = df.withColumn("_my", mean_y)
+        # One row per split, so the means can go to every task.
+        d = df.join(F.broadcast(df.groupBy("_g").agg(F.avg(y).alias("_my"))), "_g")
         return d.groupBy("_g").agg(
             F.count(F.lit(1)).alias("rows"),
             F.avg((F.col(p) - F.col(y)) ** 2).alias("mse"),
@@ -394,14 +393,17 @@ def load_star_model(spark, path: str) -> tuple[GBTRegressionModel, DataFrame, li
 
 def score_with(model: GBTRegressionModel, shares: DataFrame, order: list[str], rows: DataFrame,
                out: str = "prediction") -> DataFrame:
-    """Align rows to the stored feature order (absent columns null) and predict."""
-    aligned = rows
-    for c in MODEL_FEATURES:
-        if c not in aligned.columns:
-            aligned = aligned.withColumn(c, F.lit(None).cast("double"))
-    enc = encode_for_model(aligned, shares)
-    vec = VectorAssembler(inputCols=order, outputCol="_features").transform(enc)
-    return model.setFeaturesCol("_features").setPredictionCol(out).transform(vec).drop("_features")
+    """Add the prediction to `rows` and leave their own columns as they are.
+
+    Features are encoded and put into the stored order beside them; absent ones count as null.
+    """
+    own = rows.select(F.struct(*[F.col(c) for c in rows.columns]).alias("_own"))
+    aligned = own.select(
+        "_own", *[(F.col(f"_own.{c}") if c in rows.columns else F.lit(None).cast("double")).alias(c) for c in MODEL_FEATURES]
+    )
+    vec = VectorAssembler(inputCols=order, outputCol="_features").transform(encode_for_model(aligned, shares))
+    scored = model.setFeaturesCol("_features").setPredictionCol(out).transform(vec)
+    return scored.select(*[F.col(f"_own.{c}").alias(c) for c in rows.columns if c != out], out)
 
 
 # ---------------------------------------------------------------- second moments
@@ -483,14 +485,18 @@ def discriminant_projection(onehot: DataFrame, k: int = 2) -> DataFrame:
                                                              for i, c in enumerate(cols)])
     w, _ = gram_matrix(within, cols)
     dof = max(n_total - len(stats), 1)
-    ridge = 1e-9 * max(float(np.trace(w)), 1.0)
-    lch = np.linalg.cholesky(w + ridge * np.eye(len(cols)))
-    linv = np.linalg.inv(lch)
-    vals, u = np.linalg.eigh(linv @ b @ linv.T)
+    # Features get equal within-class spread, so that elevation in metres doesn't hide the flags; directions
+    # in which the classes have no spread are left out.
+    spread = np.sqrt(np.diag(w))
+    scale_back = np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0)
+    sizes, axes = np.linalg.eigh(w * np.outer(scale_back, scale_back))
+    used = sizes > 1e-10 * sizes.max()
+    whiten = scale_back[:, None] * axes[:, used] / np.sqrt(sizes[used])
+    vals, u = np.linalg.eigh(whiten.T @ b @ whiten)
     order = np.argsort(-vals)[:k]
     comps = []
     for j, i in enumerate(order):
-        v = linv.T @ u[:, i]
+        v = whiten @ u[:, i]
         scale = np.sqrt(float(v @ w @ v) / dof) or 1.0
         comps.append((j + 1, float(vals[i]), v / scale))
     scores = F.array(*[F.struct(F.lit(j).alias("component"), F.lit(r).alias("ratio"),
@@ -586,7 +592,7 @@ def boosting_cv_curve(features: DataFrame, rounds: int = 50, folds: int = 5, pat
         model = GBTRegressor(maxIter=rounds, maxDepth=4, stepSize=0.1, seed=seed, labelCol="y").fit(tr)
         a = model.evaluateEachIteration(tr, "squared")
         b = model.evaluateEachIteration(te, "squared")
-        out += [(f, i + 1, float(np.sqrt(2 * x)), float(np.sqrt(2 * y))) for i, (x, y) in enumerate(zip(a, b))]
+        out += [(f, i + 1, float(np.sqrt(x)), float(np.sqrt(y))) for i, (x, y) in enumerate(zip(a, b))]
     per = spark.createDataFrame(out, "fold int, round int, train_rmse double, test_rmse double")
     curve = per.groupBy("round").agg(F.avg("train_rmse").alias("train_rmse_mean"), F.stddev_pop("train_rmse").alias("train_rmse_std"),
                                      F.avg("test_rmse").alias("test_rmse_mean"), F.stddev_pop("test_rmse").alias("test_rmse_std"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ratewise.functions import columns as C
 from ratewise.functions.constants import HEADLINE_CATEGORIES, RATING_EDGES, REGIONS
 from ratewise.operators.features import keyword_match, known_attribute_count
+from ratewise.session import cut_lineage
 
 SALT_BUCKETS = 64
 
@@ -45,11 +46,12 @@ def rank_within_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     Rows are range-partitioned on (keys, order), so a large key spans several
     partitions. Each partition numbers its own rows per key; the row counts of
     each (partition, key), a table of at most partitions x keys rows, give each
-    partition's offset within the key.
+    partition's offset within the key. The numbered rows are stored first, as
+    ranges drawn anew for the counts could differ from those of the rows.
     """
     keys = list(keys)
     parted = df.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn("_pid", F.spark_partition_id())
-    local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order)))
+    local = cut_lineage(parted.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order))))
     counts = local.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

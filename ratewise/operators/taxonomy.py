@@ -11,6 +11,7 @@ propagation.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,7 +76,7 @@ def pairwise_distances(vectors: DataFrame, name: str = "category", vec: str = "v
     return pairs.select("left", "right", (F.lit(1.0) - C.cosine_expr(F.col("va"), F.col("vb"))).alias("distance"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """node -> component = smallest node name reachable through `edges` (src, dst).
 
     Min-label propagation with pointer jumping; one written table per round.
@@ -85,7 +86,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     )
     und = cut_lineage(und)
     labels = cut_lineage(nodes.select(F.col("node"), F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offered = und.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b").groupBy("a").agg(
             F.min("lb").alias("offer")
         )
@@ -114,7 +115,7 @@ def single_linkage_groups(categories: DataFrame, distances: DataFrame, threshold
     return sized.select(F.col("node").alias("category"), F.col("component").alias("group_id"), "group_size")
 
 
-def complete_linkage_merges(categories: DataFrame, distances: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def complete_linkage_merges(categories: DataFrame, distances: DataFrame) -> DataFrame:
     """All merges of complete-linkage agglomeration: (a, b, height, round).
 
     Clusters are named by their smallest member. Each round merges every
@@ -126,7 +127,7 @@ def complete_linkage_merges(categories: DataFrame, distances: DataFrame, max_rou
     d = cut_lineage(distances.select(F.col("left").alias("a"), F.col("right").alias("b"), F.col("distance").alias("d")))
     merges = None
     spark = categories.sparkSession
-    for rnd in range(max_rounds):
+    for rnd in count():
         if d.limit(1).count() == 0:
             break
         both = d.select("a", "b", "d", F.col("a").alias("c")).unionByName(d.select("a", "b", "d", F.col("b").alias("c")))

@@ -264,10 +264,11 @@ def rank_by_sort(df: DataFrame, order: list[str]) -> DataFrame:
     """1-based global rank by `order` without a single-partition window.
 
     Rows are range-partitioned and sorted; per-partition counts (one small
-    row per partition) give each partition its offset.
+    row per partition) give each partition its offset. The sorted rows are stored
+    first, so that both read the same partitions.
     """
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
-    sorted_df = sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    sorted_df = cut_lineage(sorted_df.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))))
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)), F.lit(0)))

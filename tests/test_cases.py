@@ -289,12 +289,17 @@ def test_dates_of_day_pattern(spark):
 
 
 def test_rank_within_keys_matches_window(spark):
+    """Over many partitions, with a column besides the keys and the order."""
     from pyspark.sql import Window
 
-    rows = [("hot" if i % 10 else f"k{i % 7}", f"b{i:04d}", float((i * 53) % 97)) for i in range(2000)]
-    df = spark.createDataFrame(rows, "k string, id string, v double").repartition(16)
+    rows = [("hot" if i % 10 else f"k{i % 7}", f"b{i:05d}", float((i * 53) % 97), f"text {i}") for i in range(20_000)]
+    df = spark.createDataFrame(rows, "k string, id string, v double, more string").repartition(16)
     order = [F.col("v").desc(), F.col("id").asc()]
-    got = {(r["k"], r["id"]): r["rank"] for r in P.rank_within_keys(df, ["k"], order).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r["k"], r["id"]): r["rank"] for r in P.rank_within_keys(df, ["k"], order).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     exp = {(r["k"], r["id"]): r["r"] for r in
            df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy(*order))).collect()}
     assert got == exp
