@@ -16,15 +16,16 @@ BREAK = "\r\n"
 
 
 def base32_sha1(data: Column) -> Column:
-    """The SHA-1 of binary data in upper-case base 32: 160 bits, read five at a time."""
-    bits = F.array_join(
-        F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.lpad(F.conv(F.sha1(data).substr(i, F.lit(1)), 16, 2), 4, "0")), ""
-    )
-    digits = F.transform(
-        F.sequence(F.lit(1), F.lit(156), F.lit(5)),
-        lambda i: F.lit(BASE32).substr(F.conv(bits.substr(i, F.lit(5)), 2, 10).cast("int") + 1, F.lit(1)),
-    )
-    return F.array_join(digits, "")
+    """The SHA-1 of binary data in upper-case base 32: each five hexadecimal digits make four."""
+
+    def digits(sha1: Column) -> Column:
+        groups = [F.conv(sha1.substr(i, 5), 16, 10).cast("int") for i in range(1, 41, 5)]
+        return F.concat(*[
+            F.lit(BASE32).substr(F.shiftright(g, shift).bitwiseAND(31) + 1, F.lit(1)) for g in groups for shift in (15, 10, 5, 0)
+        ])
+
+    # The digest is an array's only element, so that it is computed once for all digits.
+    return F.get(F.transform(F.array(F.sha1(data)), digits), F.lit(0))
 
 
 def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
