@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ratewise.functions import columns as C
 from ratewise.functions.constants import HEADLINE_CATEGORIES, RATING_EDGES, REGIONS
 from ratewise.operators.features import keyword_match, known_attribute_count
-from ratewise.session import cut_lineage
+from ratewise.session import cut_lineage, join_key_totals
 
 SALT_BUCKETS = 64
 
@@ -59,6 +59,30 @@ def rank_within_keys(df: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return ranked.withColumn(rank_col, (F.col("_local") + F.col("_off")).cast("int")).drop("_pid", "_local", "_off")
 
 
+def sums_above(rows: DataFrame, keys: Sequence[str], by: str, sums: Sequence[str], width: float = 0.001) -> DataFrame:
+    """One row per key and value of `by`, with each sum and, as `<name>_above`, its total over all greater values.
+
+    Values are cut into slices of the given width. One window adds up whole slices,
+    another the values inside a slice, so neither holds all values of a key. Rows with a
+    null value are left out.
+    """
+    keys = list(keys)
+    values = cut_lineage(
+        rows.filter(F.col(by).isNotNull()).groupBy(*keys, by).agg(*[F.sum(c).alias(c) for c in sums])
+        .withColumn("_slice", F.floor(F.col(by) / width))
+    )
+    before = (Window.unboundedPreceding, -1)
+    higher = Window.partitionBy(*keys).orderBy(F.desc("_slice")).rowsBetween(*before)
+    slices = values.groupBy(*keys, "_slice").agg(*[F.sum(c).alias(c) for c in sums]).select(
+        *keys, "_slice", *[F.coalesce(F.sum(c).over(higher), F.lit(0)).alias(f"_{c}") for c in sums]
+    )
+    inside = Window.partitionBy(*keys, "_slice").orderBy(F.desc(by)).rowsBetween(*before)
+    running = values.select("*", *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"{c}_above") for c in sums])
+    return running.join(slices, [*keys, "_slice"]).select(
+        *keys, by, *sums, *[(F.col(f"{c}_above") + F.col(f"_{c}")).alias(f"{c}_above") for c in sums]
+    )
+
+
 # ---------------------------------------------------------------- businesses
 
 
@@ -226,15 +250,20 @@ def rating_class_distribution(features: DataFrame) -> DataFrame:
 
 
 def target_summary(features: DataFrame) -> DataFrame:
+    """One row: count, mean and exact median of the rating on a scale from 1 to 10, and the range of the rating itself."""
     rated = features.filter(F.col("rating").isNotNull())
-    scaled = minmax_scale(rated, "rating", "s")
-    return scaled.agg(
+    scaled = cut_lineage(minmax_scale(rated, "rating", "s").select("rating", "s"))
+    summary = scaled.agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("s").alias("mean_target"),
-        F.median("s").alias("median_target"),
         F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"),
     )
+    values = sums_above(scaled.select("s", F.lit(1).alias("n")), [], "s", ["n"]).crossJoin(F.broadcast(summary.select("rows")))
+    # The middle value has at most half of all rows above it and at most half below; an even count can have two.
+    middle = (2 * F.col("n_above") <= F.col("rows")) & (2 * (F.col("n_above") + F.col("n")) >= F.col("rows"))
+    median = values.filter(middle).agg(F.avg("s").alias("median_target"))
+    return summary.crossJoin(F.broadcast(median)).select("rows", "mean_target", "median_target", "min_rating", "max_rating")
 
 
 # ---------------------------------------------------------------- reviews
@@ -258,16 +287,17 @@ def business_review_stats(valid: DataFrame, businesses: DataFrame, ratings: Data
 def reviewer_bias_profile(valid: DataFrame, user_means: DataFrame) -> DataFrame:
     """Per user: mean stars of reviewed businesses and mean departure from them.
 
-    The per-business average is joined back to reviews; AQE splits the
-    partition of a hot business on that join.
+    Reviews are first added up by user and business, so the means of the
+    businesses are joined to one row per pair.
     """
-    biz_avg = valid.groupBy("business_id").agg(F.avg("stars").alias("biz_avg"))
-    j = valid.select("user_id", "business_id", "stars").join(biz_avg, "business_id")
+    pairs = cut_lineage(valid.groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("stars")))
+    means = pairs.groupBy("business_id").agg((F.sum("stars") / F.sum("n")).alias("biz_avg"), F.count(F.lit(1)).alias("pairs"))
+    j = join_key_totals(pairs, means, "business_id", "pairs")
     per_user = j.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count_distinct("business_id").alias("businesses"),
-        F.avg("biz_avg").alias("avg_peer"),
-        F.avg(F.col("stars") - F.col("biz_avg")).alias("bias"),
+        F.sum("n").alias("reviews"),
+        F.count(F.lit(1)).alias("businesses"),
+        (F.sum(F.col("n") * F.col("biz_avg")) / F.sum("n")).alias("avg_peer"),
+        (F.sum(F.col("stars") - F.col("n") * F.col("biz_avg")) / F.sum("n")).alias("bias"),
     )
     return per_user.join(user_means.select("user_id", "mean_stars"), "user_id").select(
         "user_id", "reviews", "businesses", "mean_stars", "avg_peer", "bias"
@@ -335,14 +365,20 @@ def business_rating_timeline(valid: DataFrame, chosen: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- approximate profiles
 
 
-def approx_distinct_reviewers(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ reviewer counts per business and overall ('*'); sketches merge map-side."""
-    per = valid.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("reviewers"), F.count(F.lit(1)).alias("reviews")
+def approx_distinct_reviewers(valid: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Estimated reviewer counts per business and overall ('*'), by HyperLogLog sketches.
+
+    A sketch grows with what it has seen, so the many small businesses take little
+    room. The overall count merges the sketches of the businesses.
+    """
+    per = cut_lineage(valid.groupBy("business_id").agg(
+        F.hll_sketch_agg("user_id", log_registers).alias("sketch"), F.count(F.lit(1)).alias("reviews")
+    ))
+    total = per.agg(F.lit("*").alias("business_id"), F.hll_union_agg("sketch").alias("sketch"),
+                    F.coalesce(F.sum("reviews"), F.lit(0)).alias("reviews"))
+    return per.unionByName(total).select(
+        "business_id", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).alias("reviewers"), "reviews"
     )
-    total = valid.agg(F.lit("*").alias("business_id"), F.approx_count_distinct("user_id", rsd).alias("reviewers"),
-                      F.count(F.lit(1)).alias("reviews"))
-    return per.unionByName(total)
 
 
 QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
@@ -399,7 +435,8 @@ def approx_frequent_categories(businesses: DataFrame, share: float = 0.01, error
     k = int(math.ceil(1.0 / error))
     pairs = businesses.select(F.explode(C.distinct_categories(F.col("categories"))).alias("category"))
     summaries = pairs.mapInPandas(misra_gries_partitions(k), "category string, count long")
-    merged = summaries.groupBy("category").agg(F.sum("count").alias("count_estimate"))
+    # Stored, since both the estimates and the total are read from it.
+    merged = cut_lineage(summaries.groupBy("category").agg(F.sum("count").alias("count_estimate")))
     total = merged.filter(F.col("category").isNull()).select(F.col("count_estimate").alias("_n"))
     return merged.filter(F.col("category").isNotNull()).crossJoin(F.broadcast(total)).filter(
         F.col("count_estimate") > F.lit(share - error) * F.col("_n")

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewise.session import cut_lineage, join_key_totals
+
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -148,10 +150,10 @@ def recency_weights(reviews: DataFrame, horizon: int = 10) -> DataFrame:
     The latest days come from partial aggregations joined back, never from a
     window over a key's raw reviews.
     """
-    valid = valid_reviews(reviews, ["review_id", "user_id", "business_id", "review_date"])
+    valid = cut_lineage(valid_reviews(reviews, ["review_id", "user_id", "business_id", "review_date"]))
     user_latest = valid.groupBy("user_id").agg(F.max("review_date").alias("user_latest"))
-    biz_latest = valid.groupBy("business_id").agg(F.max("review_date").alias("biz_latest"))
-    j = valid.join(user_latest, "user_id").join(biz_latest, "business_id")
+    biz_latest = valid.groupBy("business_id").agg(F.max("review_date").alias("biz_latest"), F.count(F.lit(1)).alias("n"))
+    j = join_key_totals(valid, biz_latest, "business_id", "n").join(user_latest, "user_id")
     return j.select(
         "review_id", "user_id", "business_id", "review_date",
         age_years(F.col("review_date"), F.col("user_latest")).alias("user_age"),
@@ -171,33 +173,3 @@ def user_centered_reviews(reviews: DataFrame, horizon: int = 10) -> DataFrame:
         "review_id", "business_id", "user_id", "review_date", "stars", "user_mean",
         (F.col("stars") - F.col("user_mean")).alias("residual"),
     )
-
-
-def affected_keys(batch_valid: DataFrame, history_valid: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Users touched by a batch, and every business those users reviewed.
-
-    A new review changes its user's mean, hence the residual of every review by
-    that user, hence the rating of every business the user reviewed.
-    """
-    users = batch_valid.select("user_id").distinct()
-    union = history_valid.select("user_id", "business_id").unionByName(batch_valid.select("user_id", "business_id"))
-    businesses = union.join(users, "user_id", "left_semi").select("business_id").distinct()
-    return users, businesses
-
-
-def incremental_ratings(history_valid: DataFrame, batch_valid: DataFrame, horizon: int = 10) -> DataFrame:
-    """Ratings of only the businesses a batch affects, recomputed from the merged reviews.
-
-    Both inputs are validated, de-duplicated review frames. The recomputation
-    reads the affected businesses' reviews and the reviews of all users who
-    reviewed them (user means need a user's full history).
-    """
-    merged = history_valid.unionByName(batch_valid).dropDuplicates(["review_id"])
-    _, businesses = affected_keys(batch_valid, history_valid)
-    biz_rows = merged.join(businesses, "business_id", "left_semi")
-    users_needed = biz_rows.select("user_id").distinct()
-    user_rows = merged.join(users_needed, "user_id", "left_semi")
-    totals_users = review_day_totals(user_rows)
-    means = user_means_from_totals(totals_users, horizon)
-    totals_biz = review_day_totals(biz_rows)
-    return ratings_from_totals(totals_biz, means, horizon)

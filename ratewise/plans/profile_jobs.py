@@ -248,11 +248,6 @@ def business_rating_timeline(spark: SparkSession, tables_dir: str, business_ids:
     return P.business_rating_timeline(valid, chosen)
 
 
-def valid_reviews_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ratewise.sources.tables import read_reviews
-    return R.quarantined_reviews(read_reviews(spark, tables_dir))
-
-
 def approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.approx_distinct_reviewers(valid_review_frame(spark, tables_dir, ["review_id", "business_id", "user_id"]))
 

@@ -63,6 +63,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def join_key_totals(rows: DataFrame, totals: DataFrame, key: str, size_col: str, hot_share: float = 0.001) -> DataFrame:
+    """`rows` joined with the per-key `totals`, without sending a hot key's rows to one task.
+
+    `size_col` of `totals` is the number of rows of each key. Keys with more than
+    `hot_share` of all rows number at most 1 / hot_share, so they are broadcast;
+    the rows of the other keys are shuffled.
+    """
+    totals = cut_lineage(totals)
+    n = totals.agg(F.sum(size_col)).first()[0] or 0
+    is_hot = F.col(size_col) > hot_share * n
+    hot, others = F.broadcast(totals.filter(is_hot).drop(size_col)), totals.filter(~is_hot).drop(size_col)
+    rest = rows.join(hot.select(key), key, "left_anti").join(others, key)
+    return rows.join(hot, key).unionByName(rest)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write `df` as a Parquet table in the shared folder and return a scan of it.
 

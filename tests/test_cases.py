@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from ratewise.operators import features as FE
 from ratewise.operators import profile as P
 from ratewise.operators import ratings as R
 from ratewise.operators import taxonomy as T
+from ratewise.session import join_key_totals
 
 REVIEW_SCHEMA = "review_id string, business_id string, user_id string, stars double, date string"
 
@@ -303,3 +305,31 @@ def test_rank_within_keys_matches_window(spark):
     exp = {(r["k"], r["id"]): r["r"] for r in
            df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy(*order))).collect()}
     assert got == exp
+
+
+def test_sums_above_match_brute_force(spark):
+    """With tied values, several slices, a hot key and rows without a value."""
+    rows = [("hot" if i % 5 else f"k{i % 15}", None if i % 31 == 0 else ((i * 37) % 101) / 4000, i % 7) for i in range(900)]
+    found = P.sums_above(spark.createDataFrame(rows, "k string, v double, n int"), ["k"], "v", ["n"]).collect()
+    assert len(found) == len({(k, v) for k, v, _ in rows if v is not None})
+    for r in found:
+        same = [(v, n) for k, v, n in rows if k == r["k"] and v is not None]
+        assert r["n"] == sum(n for v, n in same if v == r["v"])
+        assert r["n_above"] == sum(n for v, n in same if v > r["v"])
+
+
+def test_key_totals_reach_hot_and_rare_keys(spark):
+    rows = spark.createDataFrame([("hot" if i % 3 else f"k{i}", i) for i in range(3000)] + [(None, -1)], "k string, i int")
+    totals = rows.filter("k is not null").groupBy("k").agg(F.count("*").alias("n"), F.max("i").alias("top"))
+    found = join_key_totals(rows, totals, "k", "n")
+    assert found.columns == ["k", "i", "top"]
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rows.join(totals.drop("n"), "k").collect()))
+
+
+@pytest.mark.parametrize("ratings", [[], [2.0], [1.0, 3.0, 3.0, 4.0], [0.0, 1.0, 1.0, 5.0, 9.0], [0.0, 2.0, 4.0, 9.0]])
+def test_target_median(spark, ratings):
+    row = P.target_summary(spark.createDataFrame([(r,) for r in [*ratings, None]], "rating double")).first()
+    low, high = min(ratings, default=0), max(ratings, default=0)
+    assert row["rows"] == len(ratings)
+    expected = 1 + 9 * (statistics.median(ratings) - low) / ((high - low) or 1) if ratings else None
+    assert row["median_target"] == pytest.approx(expected)
