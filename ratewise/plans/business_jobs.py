@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from ratewise.functions import columns as C
 from ratewise.functions.constants import FLAGS, REGIONS
 from ratewise.operators import features as FE
+from ratewise.operators.ratings import normalized_ratings
 from ratewise.plans.ratings_jobs import NORMALIZED_RATINGS_SQL, normalized_ratings_frame
 from ratewise.session import work_path
-from ratewise.sources.tables import read_businesses, read_elevations, write_and_reload, write_table
+from ratewise.sources.tables import read_businesses, read_elevations, read_json_lines, write_and_reload, write_table
 
 BUSINESS_COLUMNS = ["business_id", "name", "categories", "attributes", "review_count", "city"]
 
@@ -86,14 +87,30 @@ def _compact_sql() -> str:
 def load_businesses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed business table: trimmed name, attribute map, category list, known-attribute count."""
     out_dir = out_dir or work_path(spark, "businesses_loaded")
-    b = read_businesses(spark, tables_dir)
-    typed = b.select(
+    return write_and_reload(typed_businesses(read_businesses(spark, tables_dir)), out_dir)
+
+
+def typed_businesses(businesses: DataFrame) -> DataFrame:
+    return businesses.select(
         "business_id", F.trim("name").alias("name"), "city", "state", "latitude", "longitude", "review_count",
         "is_open", "attributes",
         F.when(F.col("categories").isNotNull(), C.category_array(F.col("categories"))).alias("category_list"),
         FE.known_attribute_count(F.col("attributes")).cast("int").alias("n_attributes"),
     )
-    return write_and_reload(typed, out_dir)
+
+
+def rate_exported_businesses(spark: SparkSession, reviews_path: str, businesses_path: str, out_dir: str | None = None) -> DataFrame:
+    """The rated business table from the JSON-lines exports of reviews and businesses.
+
+    Broken lines go to a quarantine table beside it. Businesses without valid reviews have a null rating.
+    """
+    out_dir = out_dir or work_path(spark, "rated_businesses")
+    reviews, broken_reviews = read_json_lines(spark, reviews_path, "reviews")
+    businesses, broken_businesses = read_json_lines(spark, businesses_path, "businesses")
+    broken = broken_reviews.withColumn("export", F.lit("reviews")).unionByName(broken_businesses.withColumn("export", F.lit("businesses")))
+    write_table(broken, f"{out_dir}/quarantine")
+    rated = typed_businesses(businesses).join(normalized_ratings(reviews), "business_id", "left")
+    return write_and_reload(rated.select("business_id", "name", "city", "category_list", "n_attributes", "rating"), f"{out_dir}/businesses")
 
 
 def load_elevations(spark: SparkSession, tables_dir: str) -> DataFrame:

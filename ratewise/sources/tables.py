@@ -109,6 +109,20 @@ def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "requests")
 
 
+def read_json_lines(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of table `name` from a file with a JSON object per line, and its broken lines.
+
+    Blank lines are skipped. A line that doesn't fit the table's schema gives no row
+    but stands, as it is, in the second frame's only column, `line`.
+    """
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField("_broken", T.StringType())])
+    lines = spark.read.text(path).filter(F.trim("value") != "")
+    parsed = lines.select("value", F.from_json("value", schema, {"columnNameOfCorruptRecord": "_broken"}).alias("row"))
+    is_broken = F.col("row").isNull() | F.col("row._broken").isNotNull()
+    rows = parsed.filter(~is_broken).select(*[F.col("row")[c].alias(c) for c in SCHEMAS[name].fieldNames()])
+    return rows, parsed.filter(is_broken).select(F.col("value").alias("line"))
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None,
                 single_file: bool = False, header: bool = True) -> None:
     """Overwrite a stage output. `single_file` funnels through one task: only for small outputs."""
