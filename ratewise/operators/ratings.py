@@ -137,6 +137,28 @@ def normalized_ratings(reviews: DataFrame, horizon: int = 10) -> DataFrame:
     return ratings_from_totals(totals, user_means_from_totals(totals, horizon), horizon)
 
 
+def yearly_ratings(reviews: DataFrame, horizon: int = 10) -> DataFrame:
+    """business_id, year, rating and reviews, for every year in which a business has a valid review.
+
+    A year's ratings come from reviews up to its end alone: the totals of a day
+    count for its own year and each later one, and users and businesses of
+    different years are treated as different ones.
+    """
+    rows = validated_rows(reviews, ["review_id", "user_id", "business_id", "review_date", "stars"])
+    totals = cut_lineage(review_day_totals(rows))
+    years = sorted(r[0] for r in totals.select(F.year("review_date")).distinct().collect())
+    own = F.year("review_date")
+    later = F.filter(F.array(*[F.lit(y) for y in years]).cast("array<int>"), lambda y: y >= own)
+    known = totals.withColumn("year", F.explode(later)).select(
+        F.struct("user_id", "year").alias("user_id"), F.struct("business_id", "year").alias("business_id"), "review_date", "n", "stars_sum"
+    )
+    ratings = ratings_from_totals(known, user_means_from_totals(known, horizon), horizon)
+    active = known.groupBy("business_id").agg(F.sum("n").alias("reviews"), F.max(own).alias("latest")).filter(
+        F.col("latest") == F.col("business_id.year")
+    )
+    return ratings.join(active, "business_id").select("business_id.business_id", "business_id.year", "rating", "reviews")
+
+
 def user_recency_mean(reviews: DataFrame, horizon: int = 10) -> DataFrame:
     """user_id, mean_stars, reviews, latest_date over valid reviews."""
     rows = validated_rows(reviews, ["review_id", "user_id", "business_id", "review_date", "stars"])

@@ -111,6 +111,11 @@ def normalized_ratings_frame(spark: SparkSession, tables_dir: str, horizon: int
     )
 
 
+def yearly_rating_snapshots(spark: SparkSession, tables_dir: str, horizon: int = 10) -> DataFrame:
+    """Each business's rating as it stood at each year's end, without looking ahead."""
+    return R.yearly_ratings(read_reviews(spark, tables_dir, ["review_id", "user_id", "business_id", "stars", "date"]), horizon)
+
+
 def review_recency_weights(spark: SparkSession, tables_dir: str, horizon: int = 10) -> DataFrame:
     return R.recency_weights(read_reviews(spark, tables_dir, ["review_id", "user_id", "business_id",
                                                                "stars", "date"]), horizon)

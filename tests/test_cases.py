@@ -333,3 +333,18 @@ def test_target_median(spark, ratings):
     assert row["rows"] == len(ratings)
     expected = 1 + 9 * (statistics.median(ratings) - low) / ((high - low) or 1) if ratings else None
     assert row["median_target"] == pytest.approx(expected)
+
+
+def test_yearly_ratings_equal_those_of_cut_off_reviews(spark):
+    reviews = reviews_frame(spark, [*CASE_REVIEWS, ("r7", "b3", "u2", 1.0, "2018-12-31"), ("r8", "b3", "u2", None, "2019-01-01")])
+    found = {(r["business_id"], r["year"]): (r["reviews"], r["rating"]) for r in R.yearly_ratings(reviews).collect()}
+    expected = {}
+    for year in range(2008, 2020):
+        known = reviews.filter(F.col("stars").isNotNull() & (F.substring("date", 1, 4).cast("int") <= year))
+        reviewed = {r["business_id"]: r["n"] for r in known.groupBy("business_id").agg(
+            F.count("*").alias("n"), F.max(F.substring("date", 1, 4)).alias("y")).filter(F.col("y") == year).collect()}
+        if reviewed:
+            ratings = {r["business_id"]: r["rating"] for r in R.normalized_ratings(known).collect()}
+            expected |= {(b, year): (n, pytest.approx(ratings[b])) for b, n in reviewed.items()}
+    assert found == expected and len(found) == 7
+    assert R.yearly_ratings(reviews.limit(0)).isEmpty()
