@@ -116,46 +116,53 @@ def single_linkage_groups(categories: DataFrame, distances: DataFrame, threshold
 
 
 def complete_linkage_merges(categories: DataFrame, distances: DataFrame) -> DataFrame:
-    """All merges of complete-linkage agglomeration: (a, b, height, round).
+    """All merges of complete-linkage agglomeration: (a, b, turn, round).
 
     Clusters are named by their smallest member. Each round merges every
     mutual nearest pair, where nearness orders pairs by (distance, smaller
     name, larger name); complete linkage is reducible, so these merges are
     the ones the one-at-a-time procedure makes. Merged distances are the
     maximum over members (`groupBy.max`).
+
+    That procedure makes a merge when its pair is the first one left, but not
+    before both of its clusters exist. So `turn` is the pair's own place in the
+    order or the latest turn that led to its clusters, whichever is later.
     """
-    d = cut_lineage(distances.select(F.col("left").alias("a"), F.col("right").alias("b"), F.col("distance").alias("d")))
+    no_turn = F.lit(None).cast("struct<d:double,a:string,b:string>")
+    d = cut_lineage(distances.select(
+        F.col("left").alias("a"), F.col("right").alias("b"), F.col("distance").alias("d"), no_turn.alias("ta"), no_turn.alias("tb")
+    ))
     merges = None
-    spark = categories.sparkSession
     for rnd in count():
-        if d.limit(1).count() == 0:
+        if d.isEmpty():
             break
-        both = d.select("a", "b", "d", F.col("a").alias("c")).unionByName(d.select("a", "b", "d", F.col("b").alias("c")))
-        nn = both.groupBy("c").agg(F.min(F.struct("d", "a", "b")).alias("p"))
-        mutual = nn.groupBy(F.col("p")).agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") == 2).select(
-            F.col("p.a").alias("a"), F.col("p.b").alias("b"), F.col("p.d").alias("height")
-        ).withColumn("round", F.lit(rnd))
-        mutual = cut_lineage(mutual)
+        both = d.select("*", F.col("a").alias("c")).unionByName(d.select("*", F.col("b").alias("c")))
+        nn = both.groupBy("c").agg(F.min(F.struct("d", "a", "b", "ta", "tb")).alias("p"))
+        mutual = cut_lineage(nn.groupBy("p").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") == 2).select(
+            "p.a", "p.b", F.greatest(F.struct("p.d", "p.a", "p.b"), "p.ta", "p.tb").alias("turn"), F.lit(rnd).alias("round")
+        ))
         merges = mutual if merges is None else merges.unionByName(mutual)
-        # Relabel the absorbed cluster b as a, then take the max over members.
-        ren = mutual.select(F.col("b").alias("old"), F.col("a").alias("new"))
-        r1 = d.join(F.broadcast(ren).withColumnRenamed("old", "a").withColumnRenamed("new", "na"), "a", "left")
-        r2 = r1.join(F.broadcast(ren).withColumnRenamed("old", "b").withColumnRenamed("new", "nb"), "b", "left")
-        x = r2.select(F.coalesce("na", "a").alias("x"), F.coalesce("nb", "b").alias("y"), "d").filter(F.col("x") != F.col("y"))
-        d = cut_lineage(x.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "d")
-                        .groupBy("a", "b").agg(F.max("d").alias("d")))
+        # Both clusters of a merge go on as a; their distances are the max over members.
+        merged = F.broadcast(mutual.select(F.explode(F.array("a", "b")).alias("old"), F.struct(F.col("a").alias("name"), "turn").alias("new")))
+        left = merged.select(F.col("old").alias("a"), F.col("new").alias("new_a"))
+        right = merged.select(F.col("old").alias("b"), F.col("new").alias("new_b"))
+        x = F.coalesce("new_a", F.struct(F.col("a").alias("name"), F.col("ta").alias("turn")))
+        y = F.coalesce("new_b", F.struct(F.col("b").alias("name"), F.col("tb").alias("turn")))
+        pairs = d.join(left, "a", "left").join(right, "b", "left").select(x.alias("x"), y.alias("y"), "d").filter("x.name != y.name")
+        d = cut_lineage(pairs.groupBy(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).agg(F.max("d").alias("d")).select(
+            F.col("x.name").alias("a"), F.col("y.name").alias("b"), "d", F.col("x.turn").alias("ta"), F.col("y.turn").alias("tb")
+        ))
     if merges is None:
-        return spark.createDataFrame([], "a string, b string, height double, round int")
+        return categories.sparkSession.createDataFrame([], "a string, b string, turn struct<d:double,a:string,b:string>, round int")
     return merges
 
 
 def cut_merges(categories: DataFrame, merges: DataFrame, k: int) -> DataFrame:
-    """Partition into k clusters: keep the n - k lowest merges (rounds order equal heights)."""
+    """Partition into k clusters: keep the first n - k merges."""
     n = categories.count()
     keep = max(n - k, 0)
-    w = Window.orderBy("height", "round", "a", "b")
     # The merge list has one row per category at most: vocabulary-sized.
-    chosen = merges.withColumn("o", F.row_number().over(w)).filter(F.col("o") <= keep)
+    chosen = merges.withColumn("o", F.row_number().over(Window.orderBy("turn", "round"))).filter(F.col("o") <= keep)
     edges = chosen.select(F.col("a").alias("src"), F.col("b").alias("dst"))
     comp = connected_components(categories.select(F.col("category").alias("node")), edges)
     labels = comp.select("component").distinct().withColumn(

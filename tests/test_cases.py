@@ -266,6 +266,25 @@ def test_complete_linkage_matches_sequential_procedure(spark):
             assert firsts[label] == min(g)
 
 
+def test_complete_linkage_breaks_ties_by_name(spark):
+    import random
+
+    names = "abcdefghi"
+    for seed in range(3):
+        rng = random.Random(seed)
+        dist = {(x, y): float(rng.randint(1, 3)) for i, x in enumerate(names) for y in names[i + 1:]}
+        d = spark.createDataFrame([(x, y, v) for (x, y), v in dist.items()], "left string, right string, distance double")
+        merges = T.complete_linkage_merges(d, d).collect()
+        found = [(m["a"], m["b"]) for m in sorted(merges, key=lambda m: (tuple(m["turn"]), m["round"]))]
+        clusters, expected = sorted(names), []
+        while len(clusters) > 1:
+            farthest = lambda x, y: max(dist[min(p, q), max(p, q)] for p in x for q in y)
+            _, _, _, x, y = min((farthest(x, y), x[0], y[0], x, y) for i, x in enumerate(clusters) for y in clusters[i + 1:])
+            expected.append((x[0], y[0]))
+            clusters = sorted([c for c in clusters if c not in (x, y)] + ["".join(sorted(x + y))])
+        assert found == expected
+
+
 def test_timeline_running_average(spark):
     rows = [(f"r{i}", "b1", f"u{i}", float(s), d) for i, (s, d) in
             enumerate([(5, "2020-01-02"), (1, "2020-01-01"), (3, "2020-01-02"), (4, "2020-01-03")])]
