@@ -374,6 +374,40 @@ def train_star_model(regional: DataFrame, path: str, folds: int = 5, max_iter: i
     return best.transform(test).select("business_id", "y", "prediction")
 
 
+def search_boosted_settings(regional: DataFrame, path: str, folds: int = 5, max_iter: int = 500, seed: int = 1337) -> DataFrame:
+    """column_share, mean_r2, rounds (of the refitted model; null for others), chosen: one row per setting.
+
+    Folds stop early by a tenth of their rows. The best setting is then fitted to all
+    training rows, for as many rounds as it took with early stopping.
+    """
+    train, _, shares = star_model_rows(regional)
+    shares = shares.cache()
+    rows = VectorAssembler(inputCols=model_input_columns(), outputCol="features").transform(encode_for_model(train, shares))
+    rows = rows.withColumn("is_val", C.uniform_draw(seed, F.col("business_id")) < 0.1).cache()
+    est = star_model_estimator(max_iter, seed)
+    settings = ["0.3", "0.7"]
+    grid = ParamGridBuilder().addGrid(est.featureSubsetStrategy, settings).build()
+    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, numFolds=folds, seed=seed, parallelism=2,
+                        evaluator=RegressionEvaluator(labelCol="y", metricName="r2")).fit(rows)
+    best, rounds = int(np.argmax(cv.avgMetrics)), cv.bestModel.getNumTrees
+    final = est.copy({est.featureSubsetStrategy: settings[best], est.maxIter: rounds})
+    final.clear(final.validationIndicatorCol)
+    save_star_model(final.fit(rows), shares, path)
+    tried = [(float(s), float(r2), rounds if i == best else None, i == best) for i, (s, r2) in enumerate(zip(settings, cv.avgMetrics))]
+    return regional.sparkSession.createDataFrame(tried, "column_share double, mean_r2 double, rounds int, chosen boolean")
+
+
+def holdout_error(scored: DataFrame, train: DataFrame) -> DataFrame:
+    """One row: rows, rmse, r2 and the error of predicting the training mean of y; null without rows or, for r2, with a constant y."""
+    off = F.col("prediction") - F.col("y")
+    means = train.agg(F.avg("y").alias("guess"))
+    found = scored.select("y", "prediction").crossJoin(F.broadcast(means)).agg(
+        F.count("*").alias("rows"), F.sqrt(F.avg(off * off)).alias("rmse"), F.var_pop("y").alias("spread"),
+        F.sqrt(F.avg((F.col("guess") - F.col("y")) ** 2)).alias("baseline_rmse"),
+    )
+    return found.select("rows", "rmse", F.when(F.col("spread") > 0, 1 - F.col("rmse") ** 2 / F.col("spread")).alias("r2"), "baseline_rmse")
+
+
 def save_star_model(model: GBTRegressionModel, shares: DataFrame, path: str) -> None:
     """Model, fitted shares and feature order together under one folder."""
     spark = shares.sparkSession

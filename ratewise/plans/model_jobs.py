@@ -12,7 +12,9 @@ from ratewise.functions.constants import ADVICE_ATTRIBUTES, CATEGORICALS, FLAGS
 from ratewise.operators import advice as A
 from ratewise.operators import models as M
 from ratewise.operators import profile as P
+from ratewise.operators import taxonomy as T
 from ratewise.operators.requests import parse_requests
+from ratewise.plans.advice_jobs import advise_profiles, profiles_to_advise
 from ratewise.plans.business_jobs import (
     business_features_frame,
     onehot_features_frame,
@@ -20,7 +22,7 @@ from ratewise.plans.business_jobs import (
     regional_features_frame,
 )
 from ratewise.plans.ratings_jobs import valid_review_frame
-from ratewise.plans.taxonomy_jobs import match_categories
+from ratewise.plans.taxonomy_jobs import match_categories, svd_category_map
 from ratewise.session import cut_lineage, work_path
 from ratewise.sources.tables import read_requests, write_table
 
@@ -166,9 +168,49 @@ def train_star_model(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return scored
 
 
-def grid_search_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cross-validated choice of column sampling, refit on all training rows; held-out scores."""
-    return train_star_model(spark, tables_dir)
+def grid_search_rating_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_iter: int = 500) -> DataFrame:
+    """Every column sampling tried, with its mean R2 over the folds; the best is refit on all training rows and stored."""
+    regional = cut_lineage(regional_features_frame(spark, tables_dir))
+    return M.search_boosted_settings(regional, out_dir or work_path(spark, "searched_model"), max_iter=max_iter)
+
+
+def train_star_model_metrics(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Error of a stored rating model on the held-out businesses, beside that of always predicting the training mean.
+
+    `model_dir` is the folder that `train_star_model` wrote; without one, a model is trained and stored first.
+    """
+    if model_dir is None:
+        model_dir = work_path(spark, "star_model")
+        train_star_model(spark, tables_dir, model_dir)
+    model, shares, order = M.load_star_model(spark, model_dir)
+    train, held_out, _ = M.star_model_rows(cut_lineage(regional_features_frame(spark, tables_dir)))
+    return M.holdout_error(M.score_with(model, shares, order, held_out), train)
+
+
+def learned_cluster_features(spark: SparkSession, tables_dir: str, catmap: DataFrame) -> DataFrame:
+    """The regional feature table with labels from a learned category map instead of the regions."""
+    rows = cut_lineage(regional_features_frame(spark, tables_dir).drop("cluster_label"))
+    return cut_lineage(T.assign_cluster(rows, catmap, P.category_counts(rows)))
+
+
+def advise_on_learned_clusters(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_iter: int = 500) -> DataFrame:
+    """Advice from the rating model, with peers and matches by category clusters learned from ratings.
+
+    Stores the category map, the model with its encoders and its held-out error in `out_dir`.
+    """
+    out_dir = out_dir or work_path(spark, "learned_advice")
+    catmap = svd_category_map(spark, tables_dir, out_dir=os.path.join(out_dir, "category_map"))
+    rows = learned_cluster_features(spark, tables_dir, catmap)
+    scored = cut_lineage(M.train_star_model(rows, out_dir, max_iter=max_iter))
+    write_table(M.holdout_error(scored, M.star_model_rows(rows)[0]), os.path.join(out_dir, "holdout_metrics"))
+    peers = cut_lineage(A.peer_table(rows))
+    names = catmap.join(peers.select("cluster_label").distinct(), "cluster_label", "left_semi").groupBy("cluster_label").agg(F.max("category").alias("name"))
+    # One name per cluster.
+    profiles = profiles_to_advise(spark, tables_dir, {r["name"]: r["cluster_label"] for r in names.collect()})
+    model, shares, order = M.load_star_model(spark, out_dir)
+    advice = advise_profiles(profiles, peers, lambda some, name: M.score_with(model, shares, order, some, name))
+    found = advice.join(profiles.select("request_id", F.col("matched").alias("representative")), "request_id")
+    return found.select("request_id", "status", "representative", *advice.columns[2:])
 
 
 def _model_path(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:

@@ -15,7 +15,7 @@ from ratewise.operators.requests import parse_requests
 from ratewise.plans.business_jobs import business_features_frame
 from ratewise.plans.profile_jobs import frequent_categories_frame
 from ratewise.session import work_path
-from ratewise.sources.tables import read_businesses, read_requests, read_token_vectors, write_and_reload, write_table
+from ratewise.sources.tables import read_businesses, read_listings, read_requests, read_token_vectors, write_and_reload, write_table
 
 
 def clusterable_categories(spark: SparkSession, tables_dir: str, min_count: int = 100) -> DataFrame:
@@ -102,22 +102,46 @@ def build_svd_cluster_features(spark: SparkSession, tables_dir: str, k: int = 32
     return write_and_reload(labelled, os.path.join(out_dir, "features"), partition_by=["split"])
 
 
+def svd_category_map(spark: SparkSession, tables_dir: str, k: int = 32, clusters: int = 32, min_count: int = 100,
+                     out_dir: str | None = None) -> DataFrame:
+    """Clusters of the categories that rated listings share, learned from which listings rate well.
+
+    A category is its part in the strongest factors of the listing-by-category
+    rating matrix. The map is written, as feature tables and matching need it.
+    """
+    # Listings may repeat an id, so every row gets a number of its own, which the written table fixes.
+    listings = T.cut_lineage(read_listings(spark, tables_dir).withColumn("business_id", F.monotonically_increasing_id()))
+    common = category_counts(listings).filter(F.col("businesses") > min_count)
+    vocabulary = T.cut_lineage(T.clusterable_categories(common))
+    factors = T.svd_factors(T.cut_lineage(T.rating_matrix(listings, vocabulary)), vocabulary, k)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    vectors = T.cut_lineage(T.factor_vectors(factors).filter(length >= 1e-6))
+    distances = T.pairwise_distances(vectors).withColumn("distance", F.round("distance", 6))
+    labels = T.complete_linkage_clusters(vectors.select("category"), distances, clusters)
+    catmap = labels.join(vocabulary, "category").select("category", F.col("businesses").alias("listings"), "cluster_label", "cluster_size")
+    return write_and_reload(catmap, out_dir or work_path(spark, "svd_category_map"))
+
+
 def category_nearest_neighbors(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     return T.nearest_neighbors(phrase_vectors_frame(spark, tables_dir), k)
 
 
-def region_candidates(spark: SparkSession, tables_dir: str) -> list[tuple[str, int, list[float]]]:
-    """The 32 regional names with their labels and phrase vectors (a fixed, small list)."""
-    names = spark.createDataFrame([(r,) for r in REGIONS], "phrase string")
+def candidates_with_vectors(spark: SparkSession, tables_dir: str, labels: dict[str, int]) -> list[tuple[str, int, list[float]]]:
+    """The names of a small list of clusters with their labels and phrase vectors."""
+    names = spark.createDataFrame([(r,) for r in labels], "phrase string")
     vecs = {r["phrase"]: list(r["vector"]) for r in T.phrase_vectors(names, read_token_vectors(spark, tables_dir)).collect()}
-    return [(r, i, vecs[r]) for i, r in enumerate(REGIONS)]
+    return [(r, i, vecs[r]) for r, i in labels.items()]
+
 
+def match_categories(spark: SparkSession, tables_dir: str, parsed: DataFrame, labels: dict[str, int] | None = None) -> DataFrame:
+    """Per ok request: best match by phrase-vector cosine, or status 'unknown'.
 
-def match_categories(spark: SparkSession, tables_dir: str, parsed: DataFrame) -> DataFrame:
-    """Per ok request: best regional match by phrase-vector cosine, or status 'unknown'."""
+    `labels` names the clusters to match; without it, these are the regional cuisines.
+    """
+    labels = {r: i for i, r in enumerate(REGIONS)} if labels is None else labels
     ok = parsed.filter(F.col("status") == "ok").select("request_id", "category")
     pieces = T.piece_vectors(ok, "request_id", "category", read_token_vectors(spark, tables_dir))
-    best = T.best_candidate(pieces, "request_id", region_candidates(spark, tables_dir))
+    best = T.best_candidate(pieces, "request_id", candidates_with_vectors(spark, tables_dir, labels))
     j = ok.select("request_id").join(best, "request_id", "left")
     return j.select("request_id", "matched", "cluster_label", "similarity",
                     F.when(F.col("matched").isNotNull(), F.lit("matched")).otherwise(F.lit("unknown")).alias("status"))

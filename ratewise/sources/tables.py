@@ -70,12 +70,21 @@ REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+LISTINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("listing_id", T.StringType()),
+        T.StructField("categories", T.StringType()),
+        T.StructField("rating", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "reviews": REVIEWS_SCHEMA,
     "businesses": BUSINESSES_SCHEMA,
     "elevations": ELEVATIONS_SCHEMA,
     "token_vectors": TOKEN_VECTORS_SCHEMA,
     "requests": REQUESTS_SCHEMA,
+    "listings": LISTINGS_SCHEMA,
 }
 
 
@@ -109,6 +118,10 @@ def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "requests")
 
 
+def read_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "listings")
+
+
 def read_json_lines(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
     """The rows of table `name` from a file with a JSON object per line, and its broken lines.
 

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators import models as M
-from ratewise.plans import model_jobs
+from ratewise.plans import advice_jobs, model_jobs, taxonomy_jobs
+from tests.oracle import assert_matches
 
 
 @pytest.fixture
@@ -41,3 +42,38 @@ def test_discriminant_ratios_match_numpy(spark, sf001):
     between = sum((cls == c).sum() * np.outer(x[cls == c].mean(axis=0), x[cls == c].mean(axis=0)) for c in set(cls))
     ratios = np.sort(np.linalg.eigvals(np.linalg.pinv(within, rcond=1e-10) @ between).real)[::-1][:2]
     assert found == pytest.approx(ratios.tolist(), rel=1e-4)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_advice_by_popularity_matches_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    assert_matches(advice_jobs.advise_requests_by_popularity(spark, tables_dir), tables_dir, advice_jobs.ADVISE_REQUESTS_BY_POPULARITY_SQL)
+
+
+def test_category_map_matches_numpy(spark, sf001):
+    listings = spark.read.parquet(f"{sf001}/listings.parquet").toPandas()
+    lists = [{c.strip() for c in x.split(",")} - {""} if x else set() for x in listings.categories]
+    found = taxonomy_jobs.svd_category_map(spark, sf001, k=8, clusters=5).toPandas()
+    assert all(sum(r.category in x for x in lists) == r.listings > 100 for r in found.itertuples())
+    names = sorted(found.category)
+    rated = listings.rating.notna()
+    matrix = np.array([[r if c in x else 0.0 for c in names] for x, r, ok in zip(lists, listings.rating, rated) if ok])
+    v = np.linalg.svd(matrix, full_matrices=False)[2][:8].T
+    v = v / np.linalg.norm(v, axis=1, keepdims=True)
+    apart = np.round(1 - v @ v.T, 6)
+    clusters = [[i] for i in range(len(names))]
+    while len(clusters) > 5:
+        _, i, j = min((apart[np.ix_(x, y)].max(), i, j) for i, x in enumerate(clusters) for j, y in enumerate(clusters) if i < j)
+        clusters[i] = clusters[i] + clusters.pop(j)
+    expected = {names[i]: label for label, members in enumerate(clusters) for i in members}
+    assert dict(zip(found.category, found.cluster_label)) == expected
+
+
+def test_settings_are_searched_and_the_best_is_stored(spark, sf001, tmp_path):
+    tried = model_jobs.grid_search_rating_model(spark, sf001, str(tmp_path), max_iter=3).collect()
+    best = max(tried, key=lambda r: r["mean_r2"])
+    assert [r for r in tried if r["chosen"]] == [best]
+    found = model_jobs.train_star_model_metrics(spark, sf001, str(tmp_path)).first()
+    model, _, _ = M.load_star_model(spark, str(tmp_path))
+    assert model.getNumTrees == best["rounds"]
+    assert found["rows"] > 0 and found["rmse"] > 0 and found["baseline_rmse"] > 0 and found["r2"] < 1
