@@ -74,7 +74,7 @@ def merge_reviews_and_ratings(spark: SparkSession, batch: DataFrame, base: str,
     user_rows = stored.join(users, "user_id", "left_semi")
     fresh_means = R.user_means_from_totals(R.review_day_totals(user_rows), horizon)
     replace_keys(spark, means_path, fresh_means.select("user_id", "mean"), ["user_id"])
-    means = read_store(spark, means_path).select("user_id", "mean")
+    means = read_store(spark, means_path, ["user_id"]).select("user_id", "mean")
     businesses = user_rows.select("business_id").distinct()
     biz_rows = stored.join(businesses, "business_id", "left_semi")
     fresh = R.ratings_from_totals(R.review_day_totals(biz_rows), means, horizon)
@@ -88,7 +88,7 @@ def stream_normalized_ratings(spark: SparkSession, tables_dir: str, out_dir: str
     stream = review_stream(spark, tables_dir).select("review_id", "user_id", "business_id", "stars", "date")
     writer = stream.writeStream.foreachBatch(lambda df, _: merge_reviews_and_ratings(spark, df, base, horizon))
     _run(writer, os.path.join(base, "_checkpoint"))
-    out = read_store(spark, os.path.join(base, "ratings"))
+    out = read_store(spark, os.path.join(base, "ratings"), ["business_id"])
     if out is None:
         return spark.createDataFrame([], "business_id string, rating double")
     return out.select("business_id", "rating")
@@ -119,7 +119,7 @@ def stream_daily_review_counts(spark: SparkSession, tables_dir: str, out_dir: st
     stream = review_stream(spark, tables_dir).select("review_id", "user_id", "business_id", "stars", "date")
     writer = stream.writeStream.foreachBatch(lambda df, _: merge_daily_counts(spark, df, base))
     _run(writer, os.path.join(base, "_checkpoint"))
-    out = read_store(spark, os.path.join(base, "daily_counts"))
+    out = read_store(spark, os.path.join(base, "daily_counts"), ["business_id", "review_date"])
     if out is None:
         return spark.createDataFrame([], "business_id string, review_date date, reviews bigint, stars_sum double, "
                                          "avg_stars double")
@@ -156,7 +156,7 @@ def stream_request_advice_intake(spark: SparkSession, tables_dir: str, out_dir:
 def merge_review_batch(spark: SparkSession, batch: DataFrame, store_dir: str, horizon: int = 10) -> DataFrame:
     """Merge one batch of raw reviews into a review store and return the updated ratings table."""
     merge_reviews_and_ratings(spark, batch, store_dir, horizon)
-    return spark.read.parquet(os.path.join(store_dir, "ratings")).select("business_id", "rating")
+    return read_store(spark, os.path.join(store_dir, "ratings"), ["business_id"]).select("business_id", "rating")
 
 
 def initialize_review_store(spark: SparkSession, history: DataFrame, store_dir: str, horizon: int = 10) -> None:
