@@ -4,8 +4,8 @@ A text is its runs of five words, weighted by how often it holds each and, mildl
 by how few texts do. Consistent weighted samples of two texts agree with a
 probability equal to their weighted Jaccard similarity. Texts whose samples agree
 in a whole band are compared, exactly, with the one that leads the band's group.
-Groups that hold more than one kind of text are divided by further bands until every
-text has met a leader of its own kind or stands alone.
+In groups that hold more than one kind of text, all pairs that can still be similar
+are found by their rarest common shingles and compared as well.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.columns import fresh_name
 from ratewise.llm.words import Words, mix
-from ratewise.session import cut_lineage
+from ratewise.session import cut_lineage, join_key_totals
 
 SHINGLE = 5
 BANDS, ROWS = 10, 3
@@ -30,6 +30,8 @@ SLOTS = 1 << 18
 IDF_SHARE = 0.1
 #: Shingles sampled in one go, which bounds the memory for very long texts.
 PIECE = 1 << 13
+#: Allowance for sums of weights that were added in another order.
+ROUNDING = 1e-5
 
 _draws = np.random.default_rng(5)
 GAMMA_R, GAMMA_C = (_draws.gamma(2.0, 1.0, 1 << 16).astype(np.float32) for _ in range(2))
@@ -121,56 +123,99 @@ def similarity(leader: Column, leader_text: Column, text: Column, rarity: Broadc
 
 
 def group_members(keyed: DataFrame) -> DataFrame:
-    """A row per text and band, with the group it is in and how common the text's keys are.
+    """A row per band and text that shares the band's key with others, with the text that leads them.
 
     Copies of a text differ in places of their own, so the text that most of them
-    are like has the most common keys.
+    are like has the most common keys. It leads.
     """
-    rows = keyed.select("text_key", "bands", F.posexplode("bands").alias("band", "group"))
+    rows = keyed.select("text_key", F.posexplode("bands").alias("band", "group"))
     sizes = rows.groupBy("band", "group").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
     shared = rows.join(sizes, ["band", "group"])
     centrality = shared.groupBy("text_key").agg(F.sum("n").alias("centrality"))
-    return shared.drop("n").join(centrality, "text_key").withColumn("settled", F.lit(False))
+    shared = cut_lineage(shared.drop("n").join(centrality, "text_key"))
+    leaders = shared.groupBy("band", "group").agg(F.max(F.struct("centrality", "text_key"))["text_key"].alias("leader"))
+    return shared.drop("centrality").join(leaders, ["band", "group"]).filter(F.col("text_key") != F.col("leader"))
+
+
+def compare_pairs(pairs: DataFrame, texts: DataFrame, rarity: Broadcast) -> DataFrame:
+    """`pairs` (leader, text_key) with the similarity of their texts as `alike`."""
+    leaders = texts.select(F.col("text_key").alias("leader"), F.col("text").alias("leader_text"))
+    both = pairs.join(texts, "text_key").join(leaders, "leader")
+    return cut_lineage(both.select("leader", "text_key", similarity(F.col("leader"), F.col("leader_text"), F.col("text"), rarity).alias("alike")))
+
+
+def undecided_texts(members: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
+    """The text_key of texts that may be similar to one of their group other than its leader, without a link through it.
+
+    One of such two texts is unlike the leader. As distances obey the triangle
+    inequality, the other can't be much closer to the leader than the nearest of those.
+    """
+    after = members.join(compared, ["leader", "text_key"])
+    unlike = after.filter(F.col("alike") < threshold).groupBy("band", "group").agg(F.max("alike").alias("nearest"))
+    near = cut_lineage(after.join(unlike, ["band", "group"]).filter(F.col("alike") <= F.col("nearest") + 1 - threshold + ROUNDING))
+    several = near.groupBy("band", "group").count().filter(F.col("count") > 1)
+    return near.join(several, ["band", "group"], "left_semi").select("text_key").distinct()
+
+
+def possible_pairs(texts: DataFrame, rarity: Broadcast, threshold: float) -> DataFrame:
+    """All pairs (leader, text_key) of texts with different hubs that can reach the threshold.
+
+    `texts` has text_key, text and hub. Texts of weights v and w are similar only if
+    they share a weight of threshold / (1 + threshold) * (v + w). With the shingles of
+    both in one order, the rarest first, such texts share one whose weight, together
+    with that of all after it, comes to as much in either text. Only shingles that
+    stand under several hubs count. A long passage that many texts share comes last
+    in the order, so it brings only those together of which it is nearly the whole.
+    """
+
+    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text_id, hub, text in zip(batch["id"], batch["hub"], batch["text"]):
+                found, weights = weighted(text, rarity.value)
+                yield pd.DataFrame({"id": text_id, "hub": hub, "size": weights.sum(), "shingle": found.view(np.int64), "weight": weights})
+
+    ids = texts.select("text_key", F.xxhash64("text_key").alias("id"))
+    rows = cut_lineage(texts.select(F.xxhash64("text_key").alias("id"), F.xxhash64("hub").alias("hub"), "text").mapInPandas(
+        explode, "id bigint, hub bigint, size double, shingle bigint, weight double"
+    ))
+    by_hub = rows.groupBy("shingle", "hub").agg(F.count("*").alias("n"))
+    spread = by_hub.groupBy("shingle").agg(F.sum("n").alias("n"), F.count("*").alias("hubs"), F.max_by("hub", "n").alias("main_hub"))
+    spread = spread.filter(F.col("hubs") > 1).select("shingle", "n", "main_hub", F.col("n").alias("rows"))
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("n"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    reach = join_key_totals(rows, spread, "shingle", "rows").withColumn("reach", F.sum("weight").over(commonest_first) * (1 + ROUNDING))
+    reach = cut_lineage(reach.filter(F.col("reach") >= threshold * F.col("size")).select("shingle", "id", "hub", "size", "reach", "main_hub"))
+    # Of two texts with different hubs, one at least isn't under the shingle's main hub.
+    a, b = reach.filter(F.col("hub") != F.col("main_hub")).alias("a"), reach.alias("b")
+    least = threshold / (1 + threshold) * (F.col("a.size") + F.col("b.size"))
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.hub") != F.col("b.hub")) & (F.least("a.reach", "b.reach") >= least))
+    pairs = met.select(F.least("a.id", "b.id").alias("first"), F.greatest("a.id", "b.id").alias("second")).distinct()
+    return pairs.join(ids.select(F.col("id").alias("first"), F.col("text_key").alias("leader")), "first").join(
+        ids.select(F.col("id").alias("second"), "text_key"), "second"
+    ).select("leader", "text_key")
 
 
 def similar_pairs(keyed: DataFrame, texts: DataFrame, rarity: Broadcast, threshold: float) -> DataFrame:
-    """Links (leader, member) between different texts of at least the given similarity.
+    """Links (leader, text_key) between different texts of at least the given similarity.
 
     `keyed` has text_key and bands, one row per text; `texts` has text_key and text.
-    In each round the most central text of every group leads it, and the others are
-    compared with it. Those unlike it go on, in groups by one more band, and with
-    them the linked texts that may still be like one of them: as distances obey the
-    triangle inequality, others can't be. A group ends when all its texts are linked.
+    Any two similar texts that share a band are linked, directly or through others.
     """
-    spark = keyed.sparkSession
-    rest = cut_lineage(group_members(keyed))
-    links, depth, wanted = None, 0, None
-    while True:
-        lead = F.max(F.struct(~F.col("settled"), "centrality", "text_key"))["text_key"]
-        groups = rest.groupBy("band", "group").agg(lead.alias("leader"), F.count("*").alias("n"), F.every("settled").alias("done"))
-        open_groups = groups.filter((F.col("n") > 1) & ~F.col("done")).drop("n", "done")
-        members = cut_lineage(rest.join(open_groups, ["band", "group"]).filter(F.col("text_key") != F.col("leader")))
-        if members.isEmpty():
-            break
-        pairs = members.select("leader", "text_key").distinct()
-        if wanted is None:
-            # Later rounds compare texts of the first one's groups only.
-            keys = pairs.select("text_key").union(pairs.select("leader")).distinct()
-            wanted = cut_lineage(texts.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"]))
-        leaders = wanted.select(F.col("text_key").alias("leader"), F.col("text").alias("leader_text"))
-        both = pairs.join(wanted, "text_key").join(leaders, "leader")
-        alike = similarity(F.col("leader"), F.col("leader_text"), F.col("text"), rarity)
-        compared = cut_lineage(both.select("leader", "text_key", alike.alias("alike")))
-        found = compared.filter(F.col("alike") >= threshold).select("leader", "text_key")
-        links = found if links is None else links.union(found)
-        depth += 1
-        after = members.join(compared, ["leader", "text_key"]).withColumn("settled", F.col("settled") | (F.col("alike") >= threshold))
-        nearest = after.filter(~F.col("settled")).groupBy("band", "group").agg(F.max("alike").alias("nearest"))
-        going_on = after.join(nearest, ["band", "group"]).filter(~F.col("settled") | (F.col("alike") <= F.col("nearest") + 1 - threshold))
-        rest = cut_lineage(going_on.select(
-            "text_key", "bands", "band", F.xxhash64("group", F.get("bands", (F.col("band") + depth) % BANDS)).alias("group"), "centrality", "settled"
-        ))
-    return links if links is not None else spark.createDataFrame([], "leader string, text_key string")
+    members = cut_lineage(group_members(keyed))
+    pairs = members.select("leader", "text_key").distinct()
+    keys = pairs.select("text_key").union(pairs.select("leader")).distinct()
+    wanted = cut_lineage(texts.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"]))
+    compared = compare_pairs(pairs, wanted, rarity)
+    links = compared.filter(F.col("alike") >= threshold).select("leader", "text_key")
+    # Texts under one hub are linked through it and needn't be compared.
+    followers = links.groupBy("leader").agg(F.count("*").alias("n"))
+    own = followers.select("leader", F.col("leader").alias("text_key"), "n")
+    hubs = links.join(followers, "leader").select("leader", "text_key", "n").union(own).groupBy("text_key").agg(
+        F.max(F.struct("n", "leader"))["leader"].alias("hub")
+    )
+    undecided = wanted.join(undecided_texts(members, compared, threshold), "text_key").join(hubs, "text_key", "left")
+    undecided = cut_lineage(undecided.withColumn("hub", F.coalesce("hub", "text_key")))
+    more = compare_pairs(possible_pairs(undecided, rarity, threshold), undecided, rarity)
+    return links.union(more.filter(F.col("alike") >= threshold).select("leader", "text_key"))
 
 
 def connected_classes(links: DataFrame) -> DataFrame:

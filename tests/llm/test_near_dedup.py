@@ -75,6 +75,27 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert kept == sorted(smallest.values())
 
 
+def test_pairs_are_found_among_thousands_that_share_a_passage(spark):
+    """Every text has a twin of little over 0.8 and is unlike all others, though most of its words are theirs too."""
+    draw = random.Random(4)
+    shared = invented_text(draw, 75)
+    texts = []
+    for _ in range(1500):
+        own = invented_text(draw, 24)
+        texts += [f"{shared} {own}", f"{shared} {edited(draw, own, 2)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rarity = N.rarity_weights(docs, "text")
+    sets = [N.weighted(t, rarity) for t in texts]
+    keys = [N.band_keys(t, rarity) for t in texts]
+    met = [any(x == y for x, y in zip(keys[i], keys[i + 1])) for i in range(0, len(texts), 2)]
+    alike = [N.weighted_jaccard(sets[i], sets[i + 1]) >= 0.8 for i in range(0, len(texts), 2)]
+    assert sum(alike) > 500
+    found = {r["doc_id"]: r["class_id"] for r in N.near_duplicate_classes(docs).collect()}
+    united = [found[i + 1] == i for i in range(0, len(texts), 2)]
+    assert not [i for i, one in enumerate(united) if alike[i] and met[i] and not one]
+    assert not [i for i, one in enumerate(united) if one and not alike[i]]
+
+
 def test_odd_documents(spark, odd_documents, no_documents):
     rows = N.near_duplicate_classes(odd_documents).collect()
     assert len(rows) == odd_documents.count()
