@@ -33,10 +33,11 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     """Writes a record per page to the archive at `path`, a new folder.
 
     Among pages with equal payloads of `smallest_shared` bytes or more, the one
-    with the smallest id holds the response and the others revisit it. Only
-    digests and ids are grouped; payloads go straight from the pages to their
-    table. A null html counts as an empty one and a null url is left out of the
-    header. Ids must be unique and not null.
+    with the smallest id holds the response and the others revisit it. A null
+    html counts as an empty one and a null url is left out of the header. Pages
+    that repeat an id have a record each, and all that bear the smallest one are
+    responses. A page without an id revisits one that has an id, if any has the
+    same payload, and is a response otherwise; its record is named by a UUID.
     """
     payload = F.encode(F.coalesce(html_col, F.lit("")), "UTF-8")
     hashed = pages.select(
@@ -45,13 +46,13 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     slim = hashed.select("page_id", "url", "digest", base32_sha1(F.col("payload")).alias("sha1"), F.octet_length("payload").alias("size"))
     owners = slim.groupBy("digest").agg(F.min("page_id").alias("owner"))
     records = slim.join(owners, "digest")
-    shared = (F.col("size") >= smallest_shared) & (F.col("page_id") != F.col("owner"))
+    shared = (F.col("size") >= smallest_shared) & ~F.col("page_id").eqNullSafe(F.col("owner"))
     urn = lambda i: F.concat(F.lit("<urn:page:"), i.cast("string"), F.lit(">"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(BREAK))
     header = F.concat(
         F.lit(f"WARC/1.1{BREAK}"),
         line("WARC-Type", F.when(shared, "revisit").otherwise("response")),
-        line("WARC-Record-ID", urn(F.col("page_id"))),
+        line("WARC-Record-ID", F.coalesce(urn(F.col("page_id")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
         F.coalesce(line("WARC-Target-URI", F.col("url")), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         F.when(shared, F.concat(
@@ -62,8 +63,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
         F.lit(BREAK),
     )
     records.select("page_id", "digest", header.alias("header")).write.parquet(f"{path}/headers")
-    first = owners.select(F.col("owner").alias("page_id"), F.lit(True).alias("first"))
-    hashed.join(first, "page_id").select("digest", "payload").write.parquet(f"{path}/payloads")
+    hashed.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
 
 
 def verified_payloads(spark: SparkSession, path: str) -> DataFrame:

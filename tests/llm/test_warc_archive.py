@@ -39,6 +39,19 @@ def test_records_and_digests(spark):
     assert A.verified_payloads(spark, path).count() == len(first)
 
 
+def test_null_and_repeated_ids(spark):
+    rows = [(None, "alone"), (None, "alone"), (None, "same"), (3, "same"), (3, "same"), (4, "same"), (3, "other")]
+    path = work_path(spark, "archive")
+    A.write_archive(spark.createDataFrame([(i, None, p) for i, p in rows], "page_id bigint, url string, html string"), path)
+    found = [(r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in A.list_records(spark, path).collect()]
+    assert sorted(found, key=str) == sorted([
+        (None, 5, "response", None), (None, 5, "response", None), (None, 4, "revisit", 3), (3, 4, "response", None),
+        (3, 4, "response", None), (4, 4, "revisit", 3), (3, 5, "response", None),
+    ], key=str)
+    assert A.verified_payloads(spark, path).count() == 3
+    assert all(r["header"].count("WARC-Record-ID: <urn:") == 1 for r in A.read_headers(spark, path).collect())
+
+
 def test_small_payloads_can_all_be_responses(spark):
     path = archive(spark, PAYLOADS, smallest_shared=50)
     assert {r["record_type"] for r in A.list_records(spark, path).collect()} == {"response"}
