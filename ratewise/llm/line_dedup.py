@@ -16,6 +16,8 @@ from ratewise.session import cut_lineage
 #: Registers of a sketch as a power of two; the estimate's relative error is about 1.04 / 2^(LOG_REGISTERS / 2).
 LOG_REGISTERS = 11
 ERRORS_AWAY = 4
+#: Two equally long texts that share this much of each have a Jaccard similarity of 0.8, so document deduplication finds them.
+COPY_SHARE = 8 / 9
 
 
 def line_hashes(text: Column) -> Column:
@@ -36,13 +38,30 @@ def widespread_lines(docs: DataFrame, min_sites: int, text_col: str, site_col: s
     return sure.unionByName(exact.filter(F.col("count") >= min_sites).select("line"))
 
 
-def remove_widespread_lines(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5, text_col: str = "text",
-                            site_col: str = "source") -> DataFrame:
+def page_copies(found: DataFrame) -> DataFrame:
+    """The text_key of texts that are copies of a whole page.
+
+    `found` has text_key, size, copies and the widespread lines of each text. A line
+    belongs to a page if most documents that hold it consist of widespread lines and
+    have the same first one by hash. A copy consists of one page's lines.
+    """
+    whole = F.aggregate("lines", F.lit(0), lambda n, x: n + x["n"]) >= COPY_SHARE * F.col("size")
+    page = F.when(whole, F.array_min(F.col("lines")["line"]))
+    places = found.select("text_key", "size", "copies", page.alias("page"), F.explode("lines").alias("x")).select(
+        "text_key", "size", "copies", "page", F.col("x")["line"].alias("line"), F.col("x")["n"].alias("n")
+    )
+    holders = places.groupBy("line", "page").agg(F.sum("copies").alias("n"))
+    main = holders.groupBy("line").agg(F.sum("n").alias("all"), F.max(F.when(F.col("page").isNotNull(), F.struct("n", "page"))).alias("main"))
+    owned = main.filter(2 * F.col("main")["n"] > F.col("all")).select("line", F.col("main")["page"].alias("owner"))
+    shares = places.filter(F.col("page").isNotNull()).join(owned, "line").groupBy("text_key", "size", "owner").agg(F.sum("n").alias("n"))
+    return shares.filter(F.col("n") >= COPY_SHARE * F.col("size")).select("text_key").distinct()
+
+
+def remove_widespread_lines(docs: DataFrame, min_sites: int = 10, text_col: str = "text", site_col: str = "source") -> DataFrame:
     """`docs` with widespread lines taken out of `text_col`, and all other columns and rows as they are.
 
-    If such lines make up more than `max_share` of a text's characters, the text
-    is a copy of a page rather than one with a notice on it, and stays whole for
-    document deduplication. Lines of rows without a site are removed but not
+    Copies of a whole page stay whole for document deduplication. All other texts
+    lose such lines, however much of them they make up. Lines of rows without a site are removed but not
     counted. Blank lines, null texts and empty texts stay as they are. Equal texts
     are handled once, whatever their number.
     """
@@ -56,10 +75,12 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = 10, max_share: flo
     ).select("text_key", "size", F.posexplode(F.arrays_zip("hashes", "lengths")).alias("place", "x"))
     found = (
         lines.select("text_key", "size", "place", F.col("x")["hashes"].alias("line"), F.col("x")["lengths"].alias("n"))
-        .join(spread, "line", "left_semi").groupBy("text_key", "size").agg(F.collect_set(F.struct("place", "n")).alias("lines"))
+        .join(spread, "line", "left_semi").groupBy("text_key", "size").agg(
+            F.collect_set(F.struct("place", "n", "line")).alias("lines"), F.count("*").alias("n")
+        )
     )
-    removed = F.aggregate("lines", F.lit(0), lambda n, x: n + x["n"])
-    found = found.filter(removed <= max_share * F.col("size")).select(F.col("text_key").alias(key), F.col("lines")["place"].alias(places))
+    found = cut_lineage(found.withColumn("copies", F.col("n") / F.size("lines")))
+    found = found.join(page_copies(found), "text_key", "left_anti").select(F.col("text_key").alias(key), F.col("lines")["place"].alias(places))
     own = F.split(text_col, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), places)
     cleaned = F.when(F.col(places).isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(kept, lambda i: F.get(own, i)), "\n"))

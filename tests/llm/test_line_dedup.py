@@ -50,6 +50,22 @@ def test_lines_leave_and_copies_stay_whole(spark):
     assert [r["text"] for r in cleaned.orderBy("doc_id").collect()] == plain(rows, 10)
 
 
+def test_short_texts_lose_notices_and_edited_copies_stay_whole(spark):
+    draw = random.Random(10)
+    menu = "\n".join(invented_text(draw, 10) for _ in range(3))
+    page = [invented_text(draw, 12) for _ in range(30)]
+    own = [invented_text(draw, 8) for _ in range(60)]
+    copies = []
+    for i in range(20):
+        lines = list(page)
+        lines[draw.randrange(30)] = invented_text(draw, 12)
+        copies.append("\n".join(lines))
+    texts = [f"{menu}\n{x}" for x in own] + copies + [menu]
+    docs = spark.createDataFrame([(i, t, f"s{i % 15}") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    cleaned = [r["text"] for r in L.remove_widespread_lines(docs).orderBy("doc_id").collect()]
+    assert cleaned == own + copies + [""]
+
+
 def test_odd_documents(spark, odd_documents, no_documents):
     assert sorted(map(str, L.remove_widespread_lines(odd_documents).collect())) == sorted(map(str, odd_documents.collect()))
     assert L.remove_widespread_lines(no_documents).count() == 0
