@@ -1,18 +1,20 @@
 """The text operators applied to whole tables, with their production settings.
 
 Each function takes the session and the folder that holds the tables `documents`,
-`pages` and `benchmark`, and returns one row per document or page.
+`embeddings`, `pages` and `benchmark`, and returns one row per document, vector or page.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import bpe, decontamination, language_id, line_dedup, near_dedup, quality_rules, token_counts, token_files
-from ratewise.llm import url_filter, warc_archive
+from ratewise.llm import bpe, centroid_clusters, decontamination, exact_dedup, fill_in_middle, language_id, line_dedup, near_dedup
+from ratewise.llm import quality_rules, token_counts, token_files, url_filter, warc_archive
 from ratewise.llm.pieces import tokenizer_path
-from ratewise.session import work_path
+from ratewise.session import cut_lineage, work_path
 
 #: Verdict, host and start of the path.
 URL_RULES = [
@@ -103,3 +105,42 @@ def store_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_path(spark, "token_files")
     token_files.write_token_files(read(spark, tables_dir, "documents"), path, tokenizer_path("byte_bpe_50k.json"), END_OF_DOCUMENT)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    cut = fill_in_middle.fill_in_middle(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restore_text(F.col("output"), F.col("form"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, with the cluster's inertia and a digest of its centroid."""
+    found, centroids = centroid_clusters.cluster_vectors(read(spark, tables_dir, "embeddings"))
+    found = cut_lineage(found)
+    sums = {r["cluster"]: r["inertia"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    # One row per cluster.
+    clusters = spark.createDataFrame(
+        [(i, n, sum(sums.values()), digests[i]) for i, n in sums.items()], "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string"
+    )
+    return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def deduplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of all with the same text.
+
+    The upper half of the ids is loaded into the index first, so that the largest id stays.
+    """
+    digests = cut_lineage(exact_dedup.text_digests(read(spark, tables_dir, "documents")))
+    path = work_path(spark, "digest_index")
+    exact_dedup.create_index(spark, path)
+    middle = digests.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    is_new = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
+    for load in (digests.filter(is_new), digests.filter(~is_new)):
+        exact_dedup.add_texts(load, path)
+    found = exact_dedup.find_kept(digests, path)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
