@@ -18,12 +18,10 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
-    MultilayerPerceptronClassifier,
     NaiveBayes,
     OneVsRest,
 )
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
@@ -32,13 +30,15 @@ from pyspark.ml.regression import (
     LinearRegression,
     RandomForestRegressor,
 )
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions import columns as C
 from ratewise.functions.constants import CATEGORICALS, FLAGS
+from ratewise.operators import boosting as B
 from ratewise.operators import features as FE
+from ratewise.operators import networks as N
+from ratewise.session import cut_lineage
 
 MISSING = -1.0
 
@@ -100,15 +100,22 @@ def fit_and_score(rows: DataFrame, estimator, feature_cols: Sequence[str], label
     return model, model.transform(data)
 
 
-def max_bins_for(rows: DataFrame, col: str = "elevation") -> int:
-    """Enough bins to split between every two distinct values of the continuous feature."""
-    return max(32, rows.select(col).distinct().count() + 1)
+#: Training rows of a tree that is grown until it tells all rows apart, which takes a bin for each elevation.
+EXACT_TREE_ROWS = 50_000
+
+
+def fit_exact_tree(rows: DataFrame, tree, label: str, most_rows: int = EXACT_TREE_ROWS) -> DataFrame:
+    """Predictions for all rows of a tree grown without limits on the training rows, or on about `most_rows` of them drawn by their id."""
+    train = rows.filter(F.col("part") == "train")
+    share = most_rows / max(train.count(), 1)
+    if share < 1:
+        train = train.filter(C.uniform_draw("tree", F.col("business_id")) < share)
+    bins = max(32, train.select("elevation").distinct().count() + 1)
+    return tree.setMaxBins(bins).setLabelCol(label).fit(assemble(train, TREE_FEATURES)).transform(assemble(rows, TREE_FEATURES))
 
 
 def tree_regressor(features: DataFrame) -> DataFrame:
-    rows = tree_rows(features)
-    est = DecisionTreeRegressor(maxDepth=30, minInstancesPerNode=1, minInfoGain=0.0, maxBins=max_bins_for(rows))
-    _, scored = fit_and_score(rows, est, TREE_FEATURES)
+    scored = fit_exact_tree(tree_rows(features), DecisionTreeRegressor(maxDepth=30), "y")
     return scored.select("business_id", "part", "y", "prediction")
 
 
@@ -116,19 +123,22 @@ def tree_classifier(features: DataFrame) -> DataFrame:
     rows = tree_rows(features)
     rows = with_scaled(rows, "rating", "s6", 0.0, 6.0, train_bounds(rows, "rating", F.col("part") == "train"))
     rows = rows.withColumn("y_class", F.least(F.greatest(F.col("s6").cast("int"), F.lit(0)), F.lit(6)))
-    est = DecisionTreeClassifier(maxDepth=30, impurity="gini", maxBins=max_bins_for(rows))
-    _, scored = fit_and_score(rows.withColumn("label", F.col("y_class").cast("double")), est, TREE_FEATURES, "label")
+    rows = rows.withColumn("label", F.col("y_class").cast("double"))
+    scored = fit_exact_tree(rows, DecisionTreeClassifier(maxDepth=30, impurity="gini"), "label")
     return scored.select("business_id", "part", "y_class", F.col("prediction").cast("int").alias("predicted"))
 
 
-BOOST_PRESETS = {"slow": dict(maxIter=500, maxDepth=4, stepSize=0.01), "fast": dict(maxIter=100, maxDepth=10, stepSize=0.25)}
+#: Rounds and trees of two ways to learn: 500 shallow trees that count 0.01 each, or 100 deep ones that count 0.25.
+#: So light trees hardly change what is left to explain, so ten are fitted at a time, which saves nine passes of ten.
+BOOST_PRESETS = {"slow": (50, B.Boosting(1.0, 4, 0.1, trees_per_round=10)), "fast": (100, B.Boosting(1.0, 10, 0.25, trees_per_round=1))}
 
 
-def boosted_regressor(features: DataFrame, preset: str = "slow", seed: int = 0) -> DataFrame:
-    rows = tree_rows(features)
-    est = GBTRegressor(lossType="squared", seed=seed, maxBins=max_bins_for(rows), **BOOST_PRESETS[preset])
-    _, scored = fit_and_score(rows, est, TREE_FEATURES)
-    return scored.filter(F.col("part") == "test").select("business_id", "y", "prediction")
+def boosted_regressor(features: DataFrame, preset: str = "slow") -> DataFrame:
+    """Predicted ratings of the test rows."""
+    rounds, how = BOOST_PRESETS[preset]
+    rows = cut_lineage(assemble(tree_rows(features), TREE_FEATURES).select("business_id", "part", "y", "features"))
+    train = rows.filter(F.col("part") == "train").withColumnRenamed("y", "label")
+    return B.Booster(train, how).grow(rounds).model().transform(rows.filter(F.col("part") == "test")).select("business_id", "y", "prediction")
 
 
 def class_of_scaled(s: Column) -> Column:
@@ -137,7 +147,7 @@ def class_of_scaled(s: Column) -> Column:
 
 def boosted_classifier(features: DataFrame, seed: int = 0) -> DataFrame:
     rows = tree_rows(features).withColumn("y_class", class_of_scaled(F.col("y")))
-    gbt = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.1, seed=seed, maxBins=max_bins_for(rows))
+    gbt = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.1, seed=seed, maxBins=B.MAX_BINS)
     est = OneVsRest(classifier=gbt)
     _, scored = fit_and_score(rows.withColumn("label", F.col("y_class").cast("double")), est, TREE_FEATURES, "label")
     return scored.filter(F.col("part") == "test").select("business_id", "y_class",
@@ -146,9 +156,8 @@ def boosted_classifier(features: DataFrame, seed: int = 0) -> DataFrame:
 
 def random_forest(features: DataFrame, seed: int = 0) -> DataFrame:
     rows = tree_rows(features)
-    est = RandomForestRegressor(numTrees=100, maxDepth=4, bootstrap=False, subsamplingRate=1.0,
-                                featureSubsetStrategy="onethird", minWeightFractionPerNode=0.05, seed=seed,
-                                maxBins=max_bins_for(rows))
+    est = RandomForestRegressor(numTrees=100, maxDepth=4, bootstrap=False, subsamplingRate=1.0, maxBins=B.MAX_BINS,
+                                featureSubsetStrategy="onethird", minWeightFractionPerNode=0.05, seed=seed)
     _, scored = fit_and_score(rows, est, TREE_FEATURES)
     return scored.filter(F.col("part") == "test").select("business_id", "y", "prediction")
 
@@ -232,32 +241,41 @@ def standardized_coefficients(onehot: DataFrame) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w))
 
 
+def network_rows(features: DataFrame, label: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Standardized rows with a class label: those to learn from, a tenth of the training rows to check on, and the test rows."""
+    rows = standardize_on_train(tree_rows(features), TREE_FEATURES).withColumn("label", label)
+    rows = cut_lineage(assemble(rows, TREE_FEATURES).select("business_id", "part", "y", "label", "features"))
+    checked = C.uniform_draw("check", F.col("business_id")) < 0.1
+    train = rows.filter(F.col("part") == "train")
+    return train.filter(~checked), train.filter(checked), rows.filter(F.col("part") == "test")
+
+
 def mlp_classifier(features: DataFrame, hidden: Sequence[int] = (128, 32, 10), seed: int = 0) -> DataFrame:
-    rows = tree_rows(features).withColumn("y_class", class_of_scaled(F.col("y")))
-    rows = rows.withColumn("label", (F.col("y_class") - 1).cast("double"))
-    layers = [len(TREE_FEATURES), *hidden, 5]
-    est = MultilayerPerceptronClassifier(layers=layers, maxIter=200, seed=seed)
-    _, scored = fit_and_score(rows, est, TREE_FEATURES, "label")
-    return scored.filter(F.col("part") == "test").select("business_id", "y_class",
-                                                        (F.col("prediction").cast("int") + 1).alias("predicted"))
+    """Predicted rating classes 1 to 5 of the test rows."""
+    train, check, test = network_rows(features, (class_of_scaled(F.col("y")) - 1).cast("double"))
+    surprise = -F.log(F.greatest(F.get(N.vector_to_array("probability"), F.col("label").cast("int")), F.lit(1e-12)))
+    model = N.train_until_best(train, check, [len(TREE_FEATURES), *hidden, 5], surprise, seed=seed)
+    return model.transform(test).select(
+        "business_id", (F.col("label") + 1).cast("int").alias("y_class"), (F.col("prediction") + 1).cast("int").alias("predicted")
+    )
 
 
 def mlp_regressor(features: DataFrame, hidden: Sequence[int] = (128, 32, 10), bins: int = 10, seed: int = 0) -> DataFrame:
-    """Neural regression as the expected bin mean under a classifier over equal-width target bins."""
-    from pyspark.ml.functions import vector_to_array
+    """Predicted ratings of the test rows, as expected values over equal bins of the rating."""
+    train, check, test = network_rows(features, N.rating_bin(F.col("y"), 1.0, 10.0, bins))
+    expected = N.expected_rating(F.col("probability"), N.class_means(train, bins))
+    model = N.train_until_best(train, check, [len(TREE_FEATURES), *hidden, bins], (expected - F.col("y")) ** 2, seed=seed)
+    return model.transform(test).select("business_id", "y", expected.alias("prediction"))
 
-    rows = tree_rows(features)
-    b = F.least(F.floor((F.col("y") - 1.0) / F.lit(9.0 / bins)), F.lit(bins - 1)).cast("int")
-    rows = rows.withColumn("bin", F.greatest(b, F.lit(0))).withColumn("label", F.col("bin").cast("double"))
-    means = rows.filter(F.col("part") == "train").groupBy("bin").agg(F.avg("y").alias("m")).collect()
-    bin_mean = {r["bin"]: r["m"] for r in means}
-    centers = [bin_mean.get(i, 1.0 + 9.0 * (i + 0.5) / bins) for i in range(bins)]
-    est = MultilayerPerceptronClassifier(layers=[len(TREE_FEATURES), *hidden, bins], maxIter=200, seed=seed)
-    _, scored = fit_and_score(rows, est, TREE_FEATURES, "label")
-    p = vector_to_array("probability")
-    expected = F.aggregate(F.zip_with(p, F.array(*[F.lit(float(c)) for c in centers]), lambda a, c: a * c),
-                           F.lit(0.0), lambda acc, v: acc + v)
-    return scored.filter(F.col("part") == "test").select("business_id", "y", expected.alias("prediction"))
+
+def neural_training_history(onehot: DataFrame, hidden: Sequence[int] = (500, 200, 100, 50, 10), epochs: int = 20, bins: int = 10,
+                            seed: int = 0) -> DataFrame:
+    """epoch, train_mse, holdout_mse and baseline_mse: how the errors of a deep rating network develop."""
+    cols = onehot_feature_names()
+    rows = standardize_on_train(onehot_rows(onehot), cols).withColumn("label", N.rating_bin(F.col("y"), 0.0, 10.0, bins))
+    rows = cut_lineage(assemble(rows, cols).select("part", "y", "label", "features"))
+    history = N.training_history(rows, [len(cols), *hidden, bins], epochs, seed=seed)
+    return onehot.sparkSession.createDataFrame(history, "epoch int, train_mse double, holdout_mse double, baseline_mse double")
 
 
 # ---------------------------------------------------------------- metrics
@@ -346,55 +364,45 @@ def star_model_rows(regional: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     return tr, te, shares
 
 
-def star_model_estimator(max_iter: int = 500, seed: int = 1337) -> GBTRegressor:
-    """Boosted trees: depth 6, rate 0.25, row sample 0.8; up to `max_iter` rounds with early stopping
-    on a held-out tenth of the training rows."""
-    return GBTRegressor(maxIter=max_iter, maxDepth=6, stepSize=0.25, subsamplingRate=0.8, minInstancesPerNode=1,
-                        seed=seed, validationIndicatorCol="is_val", validationTol=0.001, featuresCol="features",
-                        labelCol="y")
+def learning_rows(rows: DataFrame, shares: DataFrame, folds: int = 5, seed: int = 1337) -> DataFrame:
+    """business_id, label, features and fold of rows with y. The fold follows from the id."""
+    encoded = VectorAssembler(inputCols=model_input_columns(), outputCol="features").transform(encode_for_model(rows, shares))
+    fold = F.pmod(C.seeded_hash(seed, F.col("business_id")), F.lit(folds)).cast("int")
+    return encoded.select("business_id", F.col("y").alias("label"), "features", fold.alias("fold"))
 
 
-def train_star_model(regional: DataFrame, path: str, folds: int = 5, max_iter: int = 500, seed: int = 1337,
-                     parallelism: int = 2) -> DataFrame:
-    """Fit, select column sampling 0.3 / 0.7 by k-fold R2, refit, persist, score held-out rows."""
-    tr, te, shares = star_model_rows(regional)
-    shares = shares.cache()
-    cols = model_input_columns()
-    vec = VectorAssembler(inputCols=cols, outputCol="features")
-    train = vec.transform(encode_for_model(tr, shares)).withColumn(
-        "is_val", C.uniform_draw(seed, F.col("business_id")) < F.lit(0.1)
-    )
-    est = star_model_estimator(max_iter, seed)
-    grid = ParamGridBuilder().addGrid(est.featureSubsetStrategy, ["0.3", "0.7"]).build()
-    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, numFolds=folds, seed=seed, parallelism=parallelism,
-                        evaluator=RegressionEvaluator(labelCol="y", metricName="r2"))
-    best = cv.fit(train).bestModel
-    save_star_model(best, shares, path)
-    test = vec.transform(encode_for_model(te, shares))
-    return best.transform(test).select("business_id", "y", "prediction")
+#: Shares of the features that the splits of boosted trees choose among.
+COLUMN_SHARES = (0.3, 0.7)
 
 
-def search_boosted_settings(regional: DataFrame, path: str, folds: int = 5, max_iter: int = 500, seed: int = 1337) -> DataFrame:
-    """column_share, mean_r2, rounds (of the refitted model; null for others), chosen: one row per setting.
+def fit_rating_model(regional: DataFrame, path: str, folds: int = 5, max_iter: int = 500, seed: int = 1337) -> list[tuple[float, B.Tried]]:
+    """Compares the column shares by cross-validation and stores the better model, fitted to all training rows, in the new folder `path`.
 
-    Folds stop early by a tenth of their rows. The best setting is then fitted to all
-    training rows, for as many rounds as it took with early stopping.
+    Returns each share with its scores. The number of rounds, `max_iter` at most, is the
+    one that was best on average over the folds.
     """
     train, _, shares = star_model_rows(regional)
-    shares = shares.cache()
-    rows = VectorAssembler(inputCols=model_input_columns(), outputCol="features").transform(encode_for_model(train, shares))
-    rows = rows.withColumn("is_val", C.uniform_draw(seed, F.col("business_id")) < 0.1).cache()
-    est = star_model_estimator(max_iter, seed)
-    settings = ["0.3", "0.7"]
-    grid = ParamGridBuilder().addGrid(est.featureSubsetStrategy, settings).build()
-    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, numFolds=folds, seed=seed, parallelism=2,
-                        evaluator=RegressionEvaluator(labelCol="y", metricName="r2")).fit(rows)
-    best, rounds = int(np.argmax(cv.avgMetrics)), cv.bestModel.getNumTrees
-    final = est.copy({est.featureSubsetStrategy: settings[best], est.maxIter: rounds})
-    final.clear(final.validationIndicatorCol)
-    save_star_model(final.fit(rows), shares, path)
-    tried = [(float(s), float(r2), rounds if i == best else None, i == best) for i, (s, r2) in enumerate(zip(settings, cv.avgMetrics))]
-    return regional.sparkSession.createDataFrame(tried, "column_share double, mean_r2 double, rounds int, chosen boolean")
+    shares = cut_lineage(shares)
+    rows = cut_lineage(learning_rows(train, shares, folds, seed))
+    settings = [B.Boosting(column_share=s, seed=seed) for s in COLUMN_SHARES]
+    tried = B.cross_validate(rows, settings, max_iter)
+    best = max(range(len(settings)), key=lambda i: tried[i].mean_r2)
+    save_star_model(B.Booster(rows, settings[best]).grow(tried[best].rounds).model(), shares, path)
+    return list(zip(COLUMN_SHARES, tried))
+
+
+def train_star_model(regional: DataFrame, path: str, folds: int = 5, max_iter: int = 500, seed: int = 1337) -> DataFrame:
+    """Fits and stores the rating model; returns business_id, y and prediction of the held-out rows."""
+    fit_rating_model(regional, path, folds, max_iter, seed)
+    return score_with(*load_star_model(regional.sparkSession, path), star_model_rows(regional)[1]).select("business_id", "y", "prediction")
+
+
+def search_boosted_settings(regional: DataFrame, path: str, folds: int = 5, max_iter: int = 500, seed: int = 1337) -> DataFrame:
+    """column_share, mean_r2, rounds and chosen: one row per setting. The chosen one's model is stored in `path`."""
+    tried = fit_rating_model(regional, path, folds, max_iter, seed)
+    best = max(tried, key=lambda x: x[1].mean_r2)
+    rows = [(share, t.mean_r2, t.rounds, share == best[0]) for share, t in tried]
+    return regional.sparkSession.createDataFrame(rows, "column_share double, mean_r2 double, rounds int, chosen boolean")
 
 
 def holdout_error(scored: DataFrame, train: DataFrame) -> DataFrame:
@@ -411,11 +419,9 @@ def holdout_error(scored: DataFrame, train: DataFrame) -> DataFrame:
 def save_star_model(model: GBTRegressionModel, shares: DataFrame, path: str) -> None:
     """Model, fitted shares and feature order together under one folder."""
     spark = shares.sparkSession
-    model.write().overwrite().save(os.path.join(path, "model"))
-    shares.write.mode("overwrite").parquet(os.path.join(path, "encoders"))
-    spark.createDataFrame([(json.dumps(model_input_columns()),)], "features string").write.mode("overwrite").json(
-        os.path.join(path, "feature_order")
-    )
+    model.save(os.path.join(path, "model"))
+    shares.write.parquet(os.path.join(path, "encoders"))
+    spark.createDataFrame([(json.dumps(model_input_columns()),)], "features string").write.json(os.path.join(path, "feature_order"))
 
 
 def load_star_model(spark, path: str) -> tuple[GBTRegressionModel, DataFrame, list[str]]:
@@ -566,8 +572,6 @@ def kmodes_segments(packed: DataFrame, k: int = 7, max_rounds: int = 20) -> Data
     every mode as the per-column most frequent value (ties to the smallest)
     with one grouped aggregation.
     """
-    from ratewise.session import cut_lineage
-
     cols = [c for c in packed.columns if c != "business_id"]
     data = packed.select("business_id", *[F.coalesce(F.col(c), F.lit(-1)).alias(c) for c in cols])
     data = cut_lineage(data)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from ratewise.operators import advice as A
 from ratewise.operators import models as M
 from ratewise.operators import profile as P
 from ratewise.operators import taxonomy as T
-from ratewise.operators.requests import parse_requests
 from ratewise.plans.advice_jobs import advise_profiles, profiles_to_advise
 from ratewise.plans.business_jobs import (
     business_features_frame,
@@ -22,9 +22,10 @@ from ratewise.plans.business_jobs import (
     regional_features_frame,
 )
 from ratewise.plans.ratings_jobs import valid_review_frame
-from ratewise.plans.taxonomy_jobs import match_categories, svd_category_map
-from ratewise.session import cut_lineage, work_path
-from ratewise.sources.tables import read_requests, write_table
+from ratewise.plans.taxonomy_jobs import svd_category_map
+from ratewise.session import cut_lineage, shared_dir, work_path
+from ratewise.sources.tables import write_table
+from ratewise.streaming.stores import read_store, replace_keys
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,6 +93,11 @@ def train_mlp_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.mlp_regressor(_features(spark, tables_dir))
 
 
+def neural_training_history(spark: SparkSession, tables_dir: str, epochs: int = 20) -> DataFrame:
+    """Training and held-out error of a deep rating network after each epoch, to see when it stops getting better."""
+    return M.neural_training_history(_onehot(spark, tables_dir), epochs=epochs)
+
+
 def stand_in_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact rows with a rating, y on 1..10 over them, and the stand-in prediction from raw average stars."""
     feats = _features(spark, tables_dir).filter(F.col("rating").isNotNull())
@@ -160,14 +166,36 @@ def recursive_feature_elimination(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def train_star_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_iter: int = 500) -> DataFrame:
-    """Fit and persist the rating model; returns held-out (business_id, y, prediction) and writes its RMSE."""
+    """Fits and stores the rating model; returns business_id, y and prediction of the held-out businesses.
+
+    The model goes to the new folder `out_dir` with its encoders and its held-out error. From
+    then on, the jobs that need a rating model for these tables use it.
+    """
     out_dir = out_dir or work_path(spark, "star_model")
     regional = cut_lineage(regional_features_frame(spark, tables_dir))
     scored = cut_lineage(M.train_star_model(regional, out_dir, max_iter=max_iter))
     write_table(M.regression_metrics(scored, None), os.path.join(out_dir, "holdout_metrics"))
+    replace_keys(spark, _model_list(spark), spark.createDataFrame([(tables_dir, out_dir)], "tables_dir string, model_dir string"), ["tables_dir"])
     return scored
 
 
+def _model_list(spark: SparkSession) -> str:
+    return os.path.join(shared_dir(spark), "rating_models")
+
+
+def stored_model_dir(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> str:
+    """`model_dir` if given, else the folder of the model trained last on these tables. If there is none, one is trained."""
+    if model_dir:
+        return model_dir
+    for _ in range(2):
+        known = read_store(spark, _model_list(spark), ["tables_dir"])
+        found = known.filter(F.col("tables_dir") == tables_dir).first() if known else None
+        if found:
+            return found["model_dir"]
+        train_star_model(spark, tables_dir)
+    raise RuntimeError("the trained model was not stored")
+
+
 def grid_search_rating_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_iter: int = 500) -> DataFrame:
     """Every column sampling tried, with its mean R2 over the folds; the best is refit on all training rows and stored."""
     regional = cut_lineage(regional_features_frame(spark, tables_dir))
@@ -175,16 +203,10 @@ def grid_search_rating_model(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def train_star_model_metrics(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Error of a stored rating model on the held-out businesses, beside that of always predicting the training mean.
-
-    `model_dir` is the folder that `train_star_model` wrote; without one, a model is trained and stored first.
-    """
-    if model_dir is None:
-        model_dir = work_path(spark, "star_model")
-        train_star_model(spark, tables_dir, model_dir)
-    model, shares, order = M.load_star_model(spark, model_dir)
+    """Error of the stored rating model on the held-out businesses, beside that of always predicting the training mean."""
+    model = M.load_star_model(spark, stored_model_dir(spark, tables_dir, model_dir))
     train, held_out, _ = M.star_model_rows(cut_lineage(regional_features_frame(spark, tables_dir)))
-    return M.holdout_error(M.score_with(model, shares, order, held_out), train)
+    return M.holdout_error(M.score_with(*model, held_out), train)
 
 
 def learned_cluster_features(spark: SparkSession, tables_dir: str, catmap: DataFrame) -> DataFrame:
@@ -213,68 +235,26 @@ def advise_on_learned_clusters(spark: SparkSession, tables_dir: str, out_dir: st
     return found.select("request_id", "status", "representative", *advice.columns[2:])
 
 
-def _model_path(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
-    path = work_path(spark, "star_model")
-    regional = cut_lineage(regional_features_frame(spark, tables_dir))
-    M.train_star_model(regional, path)
-    return path, regional
-
-
-def _predict(model, shares, order, rows: DataFrame, out: str) -> DataFrame:
-    return M.score_with(model, shares, order, rows, out)
-
-
-def predict_requests_with(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Parsed ok requests, matched to a regional cluster, encoded, aligned and scored."""
-    model, shares, order = M.load_star_model(spark, path)
-    parsed = parse_requests(read_requests(spark, tables_dir)).filter(F.col("status") == "ok")
-    matched = match_categories(spark, tables_dir, parsed).select("request_id", "matched", "cluster_label",
-                                                                  F.col("status").alias("match_status"))
-    rows = parsed.drop("status", "body").join(matched, "request_id")
-    scored = _predict(model, shares, order, rows, "prediction")
-    return scored.select("request_id", "category", "matched", "cluster_label", "match_status",
-                         *FLAGS, *CATEGORICALS, "elevation", "prediction")
-
-
-def predict_request_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path, _ = _model_path(spark, tables_dir)
-    return predict_requests_with(spark, tables_dir, path).select(
-        "request_id", "matched", "cluster_label", "match_status", "prediction"
-    )
-
-
-def _wide(long: DataFrame, value: str) -> DataFrame:
-    """Pivot long (request_id, attribute, value) into one typed column per attribute."""
-    w = long.groupBy("request_id").pivot("attribute", ADVICE_ATTRIBUTES).agg(F.first(value))
-    return w.select("request_id", *[F.col(f).cast("double").alias(f) for f in FLAGS],
-                    *[F.col(c).cast("int" if c == "RestaurantsPriceRange2" else "string").alias(c) for c in CATEGORICALS])
-
-
-def advise_with(spark: SparkSession, reqs: DataFrame, peers: DataFrame, model, shares, order, key: str) -> DataFrame:
-    """Suggest from better peers with the model's prediction, then rescore the suggested profile."""
-    base = reqs.withColumnRenamed(key, "request_id")
-    scored = _predict(model, shares, order, base, "prediction")
-    adv = scored.select("request_id", "cluster_label", F.col("RestaurantsPriceRange2").alias("price"), "prediction",
-                        *ADVICE_ATTRIBUTES)
-    sugg = cut_lineage(A.suggestions(adv, peers))
-    status = sugg.groupBy("request_id").agg(F.first("status").alias("status"))
-    wide = _wide(sugg, "suggested")
-    after = wide.join(base.select("request_id", "cluster_label", "elevation"), "request_id")
-    rescored = _predict(model, shares, order, after, "improved_rating")
-    out = scored.select("request_id", F.col("prediction").alias("current_rating")).join(status, "request_id").join(
-        rescored, "request_id")
-    out = out.withColumn("improved_rating", F.when(F.col("status") == "ok", F.col("improved_rating"))
-                         .otherwise(F.col("current_rating")))
-    return out.select(F.col("request_id").alias(key), "status", "current_rating", "improved_rating", *ADVICE_ATTRIBUTES)
-
-
-def advise_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Match, predict, suggest from better-rated training peers and predict again, per posted profile."""
-    path, regional = _model_path(spark, tables_dir)
-    model, shares, order = M.load_star_model(spark, path)
-    reqs = predict_requests_with(spark, tables_dir, path).filter(F.col("match_status") == "matched").drop("prediction")
-    peers = cut_lineage(A.peer_table(regional))
-    return advise_with(spark, reqs, peers, model, shares, order, "request_id")
+def stored_scorer(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> Callable[[DataFrame, str], DataFrame]:
+    """Adds the stored model's rating under the given name."""
+    model = M.load_star_model(spark, stored_model_dir(spark, tables_dir, model_dir))
+    return lambda rows, name: M.score_with(*model, rows, name)
+
+
+def predict_request_ratings(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The predicted rating of every readable request. One whose category matches no region has no cluster, but is rated too."""
+    profiles = profiles_to_advise(spark, tables_dir)
+    rated = stored_scorer(spark, tables_dir, model_dir)(profiles, "prediction")
+    status = F.when(F.col("matched").isNull(), "unknown").otherwise("matched")
+    return rated.select("request_id", "matched", "cluster_label", status.alias("match_status"), "prediction")
+
+
+def advise_requests(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Matches, rates, advises and rates again every readable request, whether or not there is advice for it."""
+    profiles = profiles_to_advise(spark, tables_dir)
+    peers = cut_lineage(A.peer_table(cut_lineage(regional_features_frame(spark, tables_dir))))
+    advice = advise_profiles(profiles, peers, stored_scorer(spark, tables_dir, model_dir))
+    return advice.join(profiles.select("request_id", "matched"), "request_id")
 
 
 def sample_businesses_frame(regional: DataFrame, n: int = 1000, seed: int = 0) -> DataFrame:
@@ -339,47 +319,47 @@ def mask_random_attributes(spark: SparkSession, tables_dir: str, seed: int = 0)
     return mask_attributes(rows, seed)
 
 
-def _offline_inputs(spark: SparkSession, tables_dir: str, n: int = 1000):
-    path, regional = _model_path(spark, tables_dir)
-    model, shares, order = M.load_star_model(spark, path)
-    sample = sample_businesses_frame(regional, n)
-    held = regional.join(sample, "business_id", "left_semi")
-    peers = cut_lineage(A.peer_table(regional))
-    return model, shares, order, held, peers
+def held_out_profiles(regional: DataFrame, n: int) -> DataFrame:
+    """The sampled held-out businesses in the form of posted profiles, the business being the request."""
+    held_out = regional.join(sample_businesses_frame(regional, n), "business_id", "left_semi")
+    return cut_lineage(held_out.select(F.col("business_id").alias("request_id"), "cluster_label", "elevation", *ADVICE_ATTRIBUTES))
 
 
-def _summary(advised: DataFrame) -> DataFrame:
-    ok = advised.filter(F.col("status") == "ok").select((F.col("improved_rating") - F.col("current_rating")).alias("gain"))
-    return A.uplift_summary(ok)
+def summarize_advice(advice: DataFrame) -> DataFrame:
+    """How often and how far the predicted rating rises where there is advice."""
+    return A.uplift_summary(advice.filter(F.col("status") == "ok").select((F.col("improved") - F.col("predicted")).alias("gain")))
 
 
-def evaluate_suggestions_offline(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
+def evaluate_suggestions_offline(spark: SparkSession, tables_dir: str, n: int = 1000, model_dir: str | None = None) -> DataFrame:
     """Share of sampled held-out businesses whose predicted rating improves after the suggestions."""
-    model, shares, order, held, peers = _offline_inputs(spark, tables_dir, n)
-    advised = advise_with(spark, held, peers, model, shares, order, "business_id")
-    return _summary(advised.withColumnRenamed("business_id", "request_id"))
-
-
-def evaluate_dropout_offline(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 0) -> DataFrame:
-    """Blank 1-4 known features, rescore; count rows that did not fall and evaluate advice on rows that fell."""
-    model, shares, order, held, peers = _offline_inputs(spark, tables_dir, n)
-    masks = mask_attributes(held, seed)
-    masked = held
-    blank = masks.groupBy("business_id").agg(F.collect_set("feature").alias("_blank"))
-    masked = masked.join(blank, "business_id", "left")
-    for f in FLAGS + CATEGORICALS + ["elevation"]:
-        masked = masked.withColumn(f, F.when(F.coalesce(F.array_contains("_blank", F.lit(f)), F.lit(False)),
-                                             F.lit(None).cast(masked.schema[f].dataType)).otherwise(F.col(f)))
-    masked = masked.drop("_blank")
-    before = _predict(model, shares, order, held, "full_rating").select("business_id", "full_rating")
-    after = _predict(model, shares, order, masked, "masked_rating").select("business_id", "masked_rating")
-    cmp_ = cut_lineage(before.join(after, "business_id"))
-    fell = cmp_.filter(F.col("masked_rating") < F.col("full_rating"))
-    advised = advise_with(spark, masked.join(fell, "business_id", "left_semi"), peers, model, shares, order,
-                          "business_id")
-    summary = _summary(advised.withColumnRenamed("business_id", "request_id"))
-    counts = cmp_.agg(F.count(F.lit(1)).alias("sampled"), F.count_if(F.col("masked_rating") >= F.col("full_rating"))
-                      .alias("not_fallen"))
+    regional = cut_lineage(regional_features_frame(spark, tables_dir))
+    peers = cut_lineage(A.peer_table(regional))
+    return summarize_advice(advise_profiles(held_out_profiles(regional, n), peers, stored_scorer(spark, tables_dir, model_dir)))
+
+
+def blank_attributes(profiles: DataFrame, seed: int = 0) -> DataFrame:
+    """The profiles without the known values that `mask_attributes` picks."""
+    picked = mask_attributes(profiles.withColumnRenamed("request_id", "business_id"), seed)
+    blank = picked.groupBy(F.col("business_id").alias("request_id")).agg(F.collect_set("feature").alias("_blank"))
+    names = {*FLAGS, *CATEGORICALS, "elevation"}
+    keep = lambda c: F.when(~F.array_contains(F.coalesce("_blank", F.array().cast("array<string>")), c), F.col(c)).alias(c)
+    return profiles.join(blank, "request_id", "left").select(*[keep(c) if c in names else c for c in profiles.columns])
+
+
+def evaluate_dropout_offline(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 0, model_dir: str | None = None) -> DataFrame:
+    """Blanks 1 to 4 known values per sampled held-out business and advises those whose predicted rating falls.
+
+    One row: the number of businesses, of those that did not fall, and how advice helped the others.
+    """
+    regional = cut_lineage(regional_features_frame(spark, tables_dir))
+    score = stored_scorer(spark, tables_dir, model_dir)
+    profiles = held_out_profiles(regional, n)
+    blanked = cut_lineage(score(blank_attributes(profiles, seed), "after"))
+    before = score(profiles, "before").select("request_id", "before")
+    compared = cut_lineage(blanked.join(before, "request_id"))
+    fallen = compared.filter(F.col("after") < F.col("before")).drop("before", "after")
+    summary = summarize_advice(advise_profiles(fallen, cut_lineage(A.peer_table(regional)), score))
+    counts = compared.agg(F.count("*").alias("sampled"), F.count_if(F.col("after") >= F.col("before")).alias("not_fallen"))
     return counts.crossJoin(summary)
 
 

@@ -138,9 +138,9 @@ def read_json_lines(spark: SparkSession, path: str, name: str) -> tuple[DataFram
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None,
                 single_file: bool = False, header: bool = True) -> None:
-    """Overwrite a stage output. `single_file` funnels through one task: only for small outputs."""
+    """Write a stage output to a new folder. `single_file` funnels through one task: only for small outputs."""
     out = df.repartition(1) if single_file else df
-    writer = out.write.mode("overwrite")
+    writer = out.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
