@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from ratewise.functions import columns as C
 from ratewise.functions.constants import FLAGS, REGIONS
 from ratewise.operators import features as FE
+from ratewise.operators import places
 from ratewise.operators.ratings import normalized_ratings
 from ratewise.plans.ratings_jobs import NORMALIZED_RATINGS_SQL, normalized_ratings_frame
-from ratewise.session import work_path
+from ratewise.session import cut_lineage, work_path
 from ratewise.sources.tables import read_businesses, read_elevations, read_json_lines, write_and_reload, write_table
 
 BUSINESS_COLUMNS = ["business_id", "name", "categories", "attributes", "review_count", "city"]
@@ -117,6 +118,25 @@ def load_elevations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FE.business_elevations(read_elevations(spark, tables_dir, ["business_id", "elevation"]))
 
 
+def fill_missing_elevations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An elevation for every business, taken from the nearest geocoded place where its own lookup is missing."""
+    businesses = read_businesses(spark, tables_dir, ["business_id", "latitude", "longitude"])
+    known = read_elevations(spark, tables_dir, ["latitude", "longitude", "elevation"])
+    return places.fill_elevations(businesses, load_elevations(spark, tables_dir), known)
+
+
+def restaurants_on_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restaurants of a regional cuisine with their rating, their place and whether they are open."""
+    where = read_businesses(spark, tables_dir, ["business_id", "latitude", "longitude", "is_open"])
+    rated = regional_features_frame(spark, tables_dir).filter(F.col("cluster_label").isNotNull())
+    return rated.select("business_id", "cluster_label", "rating").join(where, "business_id")
+
+
+def nearest_rivals(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each restaurant's nearest open competitors of the same cuisine and their ratings, to judge a location."""
+    return places.nearest_rivals(cut_lineage(restaurants_on_map(spark, tables_dir)), k)
+
+
 def restaurant_businesses(spark: SparkSession, tables_dir: str, with_other: bool = False) -> DataFrame:
     b = read_businesses(spark, tables_dir, ["business_id", "name", "categories", "attributes"])
     return FE.restaurant_businesses(b, with_other=with_other).select("business_id", "name", "matched_by")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.constants import REGIONS
 from ratewise.operators import taxonomy as T
+from ratewise.operators.dendrogram import merge_tree
 from ratewise.operators.features import COMPACT_COLUMNS
 from ratewise.operators.profile import category_counts
 from ratewise.operators.requests import parse_requests
@@ -122,6 +123,17 @@ def svd_category_map(spark: SparkSession, tables_dir: str, k: int = 32, clusters
     return write_and_reload(catmap, out_dir or work_path(spark, "svd_category_map"))
 
 
+def category_merge_tree(spark: SparkSession, tables_dir: str, min_count: int = 100) -> DataFrame:
+    """Which common categories are closest in meaning, and which groups join next: every merge of single linkage.
+
+    Cutting the tree at a distance gives the groups of categories that are linked up to it.
+    """
+    common = category_counts(read_listings(spark, tables_dir).withColumn("business_id", F.monotonically_increasing_id()))
+    names = common.filter(F.col("businesses") > min_count).select(F.col("category").alias("phrase"))
+    vectors = T.cut_lineage(T.phrase_vectors(names, read_token_vectors(spark, tables_dir)))
+    return merge_tree(T.pairwise_distances(vectors, "phrase").withColumn("distance", F.round("distance", 6)))
+
+
 def category_nearest_neighbors(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     return T.nearest_neighbors(phrase_vectors_frame(spark, tables_dir), k)
 
