@@ -154,7 +154,7 @@ def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col:
         rows = pd.DataFrame({"doc_id": list(layout["doc_ids"]), "n_tokens": [len(t) // 4 for t in texts], "token_ids": texts})
         return rows.assign(decoded=[decode_ids(t, token_bytes(ranks)) for t in texts]) if decoded else rows
 
-    encoded = wanted.mapInPandas(explode, parts).repartition(buckets, "bucket").mapInPandas(encode, parts)
+    encoded = wanted.mapInPandas(explode, parts).repartitionById(buckets, "bucket").mapInPandas(encode, parts)
     whole = encoded.groupBy("block").applyInPandas(
         assemble, "doc_id string, n_tokens bigint, token_ids binary" + ", decoded binary" * decoded
     )

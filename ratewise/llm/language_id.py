@@ -60,18 +60,19 @@ def top_ngrams(text: str | None, top: int = TOP) -> np.ndarray:
 
 def train_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_docs: int = 5000,
                    top: int = TOP) -> dict[str, list[int]]:
-    """The profile of every language in `lang_col`, from about `sample_docs` texts of each at most.
+    """The profile of every language in `lang_col`, from about `sample_docs` different texts of each at most.
 
-    The sample is drawn by a hash of the text. Rows with a null text or language
-    are left out. The driver gets `top` numbers per language.
+    The sample is drawn by a hash of the text, and a repeated text counts once. Rows with a
+    null text or language are left out. The driver gets `top` numbers per language.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.withColumn("hash", F.xxhash64("text"))
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     if not sizes:
         return {}
-    parts = 1_000_000
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(parts * min(1, sample_docs / n)))])
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) < share[F.col("lang")])
+    # A share of all hashes, in steps so fine that it is never rounded to nothing.
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_docs / max(n, 1)))])
+    sample = labelled.filter(F.shiftrightunsigned("hash", 1) / 2.0**63 <= share[F.col("lang")]).dropDuplicates(["lang", "hash"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -81,7 +82,7 @@ def train_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
                 total = np.bincount(place, np.concatenate([n for _, n in seen]), len(codes)).astype(np.int64)
                 yield pd.DataFrame({"lang": lang, "gram": codes, "n": total})
 
-    grams = sample.mapInPandas(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    grams = sample.select("text", "lang").mapInPandas(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     best = grams.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= top)
     profiles: dict[str, list[int]] = {lang: [] for lang in sorted(sizes)}

@@ -28,6 +28,10 @@ from ratewise.llm.pieces import Remembered, load_bpe
 
 #: Uncompressed bytes after which a frame ends with the document at hand.
 FRAME_BYTES = 1 << 18
+#: Uncompressed bytes after which a file ends with the document at hand, so that any file can be read as one value.
+FILE_BYTES = 1 << 28
+#: Names that Spark gives to file systems which pyarrow knows by another one.
+SCHEMES = {"s3a": "s3", "s3n": "s3"}
 #: Numbers that the formats of Zstandard and its seek table prescribe.
 SKIPPABLE, SEEK_FRAME, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 WITH_CHECKSUMS = 0x80
@@ -69,6 +73,21 @@ def write_frames(out, documents: Iterable[tuple[str | None, bytes]]) -> tuple[in
     return len(names), sum(sizes)
 
 
+def shares(documents: Iterable[tuple[str | None, bytes]], size: int) -> Iterator[Iterator[tuple[str | None, bytes]]]:
+    """The documents in shares that each end with the one that brings them to `size` bytes. Each share must be read before the next."""
+    documents = iter(documents)
+
+    def share(document: tuple[str | None, bytes] | None) -> Iterator[tuple[str | None, bytes]]:
+        held = 0
+        while document is not None:
+            yield document
+            held += len(document[1])
+            document = next(documents, None) if held < size else None
+
+    for first in documents:
+        yield share(first)
+
+
 class TokenFile:
     """Reads documents from a file-like object that can seek."""
 
@@ -116,7 +135,8 @@ def file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system of a folder, local or remote, and the folder's path in it."""
     if uri.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return (pyarrow.fs.FileSystem.from_uri(uri) if "://" in uri else (pyarrow.fs.LocalFileSystem(), uri))
+    scheme, found, rest = uri.partition("://")
+    return pyarrow.fs.FileSystem.from_uri(f"{SCHEMES.get(scheme, scheme)}://{rest}") if found else (pyarrow.fs.LocalFileSystem(), uri)
 
 
 @lru_cache(maxsize=2)
@@ -138,13 +158,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = remembered_ids(tokenizer)
         files, folder = file_system(path)
-        name = f"{TaskContext.get().partitionId():08d}.zst"
-        draft = f"{folder}/tokens/.{name}.{uuid.uuid4().hex}"
         documents = ((i, known.of_text(t) + end) for batch in batches for i, t in zip(batch["doc_id"], batch["text"]))
-        with files.open_output_stream(draft, compression=None) as out:
-            n_docs, n_tokens = write_frames(out, documents)
-        files.move(draft, f"{folder}/tokens/{name}")
-        yield pd.DataFrame({"file": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
+        for number, share in enumerate(shares(documents, FILE_BYTES)):
+            name = f"{TaskContext.get().partitionId():08d}-{number:08d}.zst"
+            draft = f"{folder}/tokens/.{name}.{uuid.uuid4().hex}"
+            with files.open_output_stream(draft, compression=None) as out:
+                n_docs, n_tokens = write_frames(out, share)
+            files.move(draft, f"{folder}/tokens/{name}")
+            yield pd.DataFrame({"file": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
     files, folder = file_system(path)
     files.create_dir(f"{folder}/tokens", recursive=True)

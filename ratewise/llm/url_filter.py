@@ -1,13 +1,15 @@
 """URL filtering: host and path rules first, then a classifier over the words in the URL.
 
 Host names join words without spaces. A Viterbi search splits each one into the
-most probable words by their counts in page titles, and multinomial naive Bayes,
-trained on the pages that the rules decide, scores host and path words.
+most probable words by their counts in the pages' texts, and multinomial naive Bayes,
+trained on the pages that the rules decide, scores host and path words. Domain endings
+and the words of the rules themselves don't count: they would only repeat the rules.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -41,10 +43,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Co
     return name, verdict
 
 
-def title_words(html: Column) -> Column:
-    """The lower-case words of a page's title."""
-    title = F.regexp_extract(html, r"(?is)<title[^>]*>([^<]*)", 1)
-    return F.regexp_extract_all(F.lower(title), F.lit(r"([a-z]{2,63})"), 1)
+def visible_words(html: Column) -> Column:
+    """The lower-case words that a page shows, without those inside URLs, where names stand unsplit."""
+    shown = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " ")
+    return F.regexp_extract_all(F.lower(F.regexp_replace(shown, r"\S*(://|www\.)\S*", " ")), F.lit(r"([a-z]{2,63})"), 1)
 
 
 def split_name(name: str, words: dict[str, int], total: int) -> list[str]:
@@ -93,9 +95,10 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id"
     """One row per page: page_id, host, path, rule, verdict and block_score.
 
     The longest fitting rule decides. The other pages are blocked if the
-    log-odds of blocking, from the words of their URL, exceed zero; so a URL
-    without words gets the more frequent verdict, and every page is allowed as
-    long as the rules decide no page to learn from. Null URLs have an empty host
+    log-odds of blocking, from the words of their URL, exceed zero. Both verdicts
+    count as equally likely beforehand, since how often the rules block says nothing
+    about other sites. So a URL without known words is allowed, and every page is as
+    long as the rules block no page to learn from. Null URLs have an empty host
     and path. Repeated rows each get their row.
     """
     host, path = host_and_path(F.col(url_col))
@@ -103,9 +106,10 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id"
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     urls = split.withColumns({"rule": rule, "ruled": verdict})
 
-    names = lambda: F.array_distinct(F.array_remove(F.split("host", r"[^a-z]+"), ""))
-    path_words = F.regexp_extract_all(F.translate("path", UPPER, LOWER), F.lit(r"([a-z]+)"), 1)
-    counts = pages.select(F.explode(title_words(F.col(html_col))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    ruled_words = F.array(*map(F.lit, sorted({w for _, *parts in rules for part in parts for w in re.findall("[a-z]+", part.lower())} | {""})))
+    names = lambda: F.array_except(F.split(F.regexp_replace("host", r"\.?[^.]*$", ""), r"[^a-z]+"), ruled_words)
+    path_words = F.filter(F.regexp_extract_all(F.translate("path", UPPER, LOWER), F.lit(r"([a-z]+)"), 1), lambda w: ~F.array_contains(ruled_words, w))
+    counts = pages.select(F.explode(visible_words(F.col(html_col))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     segments = segment_names(urls.select("host").distinct().select(F.explode(names()).alias("name")), counts)
     hosts = urls.select("host").distinct().select("host", F.explode(names()).alias("name")).join(segments, "name", "left")
     host_words = hosts.groupBy("host").agg(
@@ -122,9 +126,9 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id"
     words = kinds.select("host", "path_words", "ruled", "pages", F.explode(tokens).alias("token"))
     of = lambda said: F.coalesce(F.sum(F.when(F.col("ruled") == said, F.col("pages"))), F.lit(0))
     seen = words.groupBy("token").agg(of("block").alias("n_block"), of("allow").alias("n_allow"))
+    seen = seen.filter(F.col("n_block") + F.col("n_allow") > 0)
     docs = kinds.agg(of("block").alias("block"), of("allow").alias("allow")).first()
     sums = seen.agg(F.sum("n_block").alias("block"), F.sum("n_allow").alias("allow"), F.count("*").alias("size")).first()
-    prior = math.log((docs["block"] + 1) / (docs["allow"] + 1)) if docs["block"] else -1.0
     size = sums["size"] or 1
     odds = seen.select(
         "token",
@@ -134,7 +138,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id"
         words.select("host", "path_words", "token").join(odds, "token").groupBy("host", "path_words")
         .agg(F.sum("odds").alias("odds"))
     )
-    score = F.coalesce("odds", F.lit(0.0)) + F.lit(prior)
+    score = F.coalesce("odds", F.lit(0.0))
     learned = F.when((score > 0) & F.lit(docs["block"] > 0), "block").otherwise("allow")
     return urls.withColumn("path_words", path_words).join(scores, ["host", "path_words"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"), score.alias("block_score")

@@ -29,21 +29,25 @@ def base32_sha1(data: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                  smallest_shared: int = 0) -> None:
+                  smallest_shared: int = 0, date_col: str | None = None) -> None:
     """Writes a record per page to the archive at `path`, a new folder.
 
     Among pages with equal payloads of `smallest_shared` bytes or more, the one
     with the smallest id holds the response and the others revisit it. A null
-    html counts as an empty one and a null url is left out of the header. Pages
+    html counts as an empty one and a null url is left out of the header. `date_col`
+    names the timestamp of each page's capture; without it, and where it is null, that is
+    the time of archiving. Pages
     that repeat an id have a record each, and all that bear the smallest one are
     responses. A page without an id revisits one that has an id, if any has the
     same payload, and is a response otherwise; its record is named by a UUID.
     """
     payload = F.encode(F.coalesce(html_col, F.lit("")), "UTF-8")
+    captured = F.coalesce(F.col(date_col) if date_col else F.lit(None).cast("timestamp"), F.current_timestamp())
+    date = F.date_format(F.to_utc_timestamp(captured, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     hashed = pages.select(
-        F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest")
+        date.alias("date"), F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest")
     )
-    slim = hashed.select("page_id", "url", "digest", base32_sha1(F.col("payload")).alias("sha1"), F.octet_length("payload").alias("size"))
+    slim = hashed.select("page_id", "url", "date", "digest", base32_sha1(F.col("payload")).alias("sha1"), F.octet_length("payload").alias("size"))
     owners = slim.groupBy("digest").agg(F.min("page_id").alias("owner"))
     records = slim.join(owners, "digest")
     shared = (F.col("size") >= smallest_shared) & ~F.col("page_id").eqNullSafe(F.col("owner"))
@@ -53,6 +57,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
         F.lit(f"WARC/1.1{BREAK}"),
         line("WARC-Type", F.when(shared, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.coalesce(urn(F.col("page_id")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
+        line("WARC-Date", F.col("date")),
         F.coalesce(line("WARC-Target-URI", F.col("url")), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         F.when(shared, F.concat(

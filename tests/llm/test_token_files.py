@@ -52,6 +52,14 @@ def test_many_files_follow_the_order_of_ids(spark):
     assert [r["start"] for r in rows] == np.cumsum([0, *[r["n_tokens"] for r in rows]])[:-1].tolist()
 
 
+def test_long_inputs_are_spread_over_files(spark, monkeypatch):
+    documents = [(str(i), struct.pack("<I", i) * (i % 7)) for i in range(50)]
+    found = [list(share) for share in W.shares(documents, 40)]
+    assert [d for share in found for d in share] == documents
+    assert all(sum(len(d) for _, d in share[:-1]) < 40 <= sum(len(d) for _, d in share) for share in found[:-1])
+    assert [list(s) for s in W.shares([], 40)] == []
+
+
 def one_file():
     out = io.BytesIO()
     documents = [(str(i), struct.pack("<I", i) * (i * 1000)) for i in range(40)]

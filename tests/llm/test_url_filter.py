@@ -51,3 +51,17 @@ def test_classifier_knows_words_inside_names(spark):
     rows += [(900, "http://pillscheap.org/", None, None, None), (901, "http://booksgarden.org/", None, None, None)]
     found = {r["page_id"]: r["verdict"] for r in U.filter_urls(pages(spark, rows), RULES).filter(F.col("page_id") >= 900).collect()}
     assert found == {900: "block", 901: "allow"}
+
+
+def test_words_of_a_page(spark):
+    html = "<head><TITLE>Cheap pills</TITLE><style>p {color: red}</style><script>\nvar hidden;</script ></head><p>at www.cheappills.com or http://x.org/buy <b>now</b>"
+    row = spark.createDataFrame([(html,)], "html string").select(U.visible_words(F.col("html")).alias("words")).first()
+    assert row["words"] == ["cheap", "pills", "at", "or", "now"]
+
+
+def test_the_rules_own_words_do_not_count(spark):
+    """All blocked pages are under .net and /es/, which says nothing about others there."""
+    rows = [(i, f"http://site{i % 5}.net/es/{i}", "", None, None) for i in range(20)] + [(50 + i, f"http://home{i % 5}.com/", "", None, None) for i in range(5)]
+    rows += [(100, "http://other.net/en/1", "", None, None), (101, "http://site.org/es/", "", None, None)]
+    found = U.filter_urls(pages(spark, rows), [("allow", "com", "/"), ("block", "net", "/es/")]).filter(F.col("page_id") >= 100)
+    assert {r["page_id"]: r["verdict"] for r in found.collect()} == {100: "allow", 101: "block"}
