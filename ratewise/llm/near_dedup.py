@@ -131,8 +131,9 @@ def group_members(keyed: DataFrame) -> DataFrame:
     rows = keyed.select("text_key", F.posexplode("bands").alias("band", "group"))
     sizes = rows.groupBy("band", "group").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
     shared = rows.join(sizes, ["band", "group"])
-    centrality = shared.groupBy("text_key").agg(F.sum("n").alias("centrality"))
-    shared = cut_lineage(shared.drop("n").join(centrality, "text_key"))
+    # A text has a place in each band at most.
+    central = shared.groupBy("text_key").agg(F.sum("n").alias("centrality"), F.collect_list(F.struct("band", "group")).alias("places"))
+    shared = cut_lineage(central.select("text_key", "centrality", F.explode("places").alias("place")).select("text_key", "centrality", "place.*"))
     leaders = shared.groupBy("band", "group").agg(F.max(F.struct("centrality", "text_key"))["text_key"].alias("leader"))
     return shared.drop("centrality").join(leaders, ["band", "group"]).filter(F.col("text_key") != F.col("leader"))
 
