@@ -109,7 +109,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id"
     ruled_words = F.array(*map(F.lit, sorted({w for _, *parts in rules for part in parts for w in re.findall("[a-z]+", part.lower())} | {""})))
     names = lambda: F.array_except(F.split(F.regexp_replace("host", r"\.?[^.]*$", ""), r"[^a-z]+"), ruled_words)
     path_words = F.filter(F.regexp_extract_all(F.translate("path", UPPER, LOWER), F.lit(r"([a-z]+)"), 1), lambda w: ~F.array_contains(ruled_words, w))
-    counts = pages.select(F.explode(visible_words(F.col(html_col))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    counts = cut_lineage(pages.select(F.explode(visible_words(F.col(html_col))).alias("word")).groupBy("word").agg(F.count("*").alias("n")))
     segments = segment_names(urls.select("host").distinct().select(F.explode(names()).alias("name")), counts)
     hosts = urls.select("host").distinct().select("host", F.explode(names()).alias("name")).join(segments, "name", "left")
     host_words = hosts.groupBy("host").agg(
