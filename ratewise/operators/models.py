@@ -38,6 +38,7 @@ from ratewise.functions.constants import CATEGORICALS, FLAGS
 from ratewise.operators import boosting as B
 from ratewise.operators import features as FE
 from ratewise.operators import networks as N
+from ratewise.operators.model_search import FORESTS, search
 from ratewise.session import cut_lineage
 
 MISSING = -1.0
@@ -397,6 +398,16 @@ def train_star_model(regional: DataFrame, path: str, folds: int = 5, max_iter: i
     return score_with(*load_star_model(regional.sparkSession, path), star_model_rows(regional)[1]).select("business_id", "y", "prediction")
 
 
+def search_rating_models(regional: DataFrame, path: str, folds: int = 5, max_iter: int = 500, seed: int = 1337) -> DataFrame:
+    """Scores boosted trees and forests on the same folds and stores the best one's model in the new folder `path`."""
+    train, _, shares = star_model_rows(regional)
+    shares = cut_lineage(shares)
+    rows = cut_lineage(learning_rows(train, shares, folds, seed))
+    scores, model = search(rows, [B.Boosting(column_share=s, seed=seed) for s in COLUMN_SHARES], FORESTS, max_iter)
+    save_star_model(model, shares, path)
+    return scores
+
+
 def search_boosted_settings(regional: DataFrame, path: str, folds: int = 5, max_iter: int = 500, seed: int = 1337) -> DataFrame:
     """column_share, mean_r2, rounds and chosen: one row per setting. The chosen one's model is stored in `path`."""
     tried = fit_rating_model(regional, path, folds, max_iter, seed)

@@ -202,6 +202,12 @@ def grid_search_rating_model(spark: SparkSession, tables_dir: str, out_dir: str
     return M.search_boosted_settings(regional, out_dir or work_path(spark, "searched_model"), max_iter=max_iter)
 
 
+def search_rating_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_iter: int = 500) -> DataFrame:
+    """Boosted trees and forests over a grid of settings, ranked by their R2 on the same folds; the best is stored."""
+    regional = cut_lineage(regional_features_frame(spark, tables_dir))
+    return M.search_rating_models(regional, out_dir or work_path(spark, "best_model"), max_iter=max_iter)
+
+
 def train_star_model_metrics(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Error of the stored rating model on the held-out businesses, beside that of always predicting the training mean."""
     model = M.load_star_model(spark, stored_model_dir(spark, tables_dir, model_dir))
@@ -241,6 +247,18 @@ def stored_scorer(spark: SparkSession, tables_dir: str, model_dir: str | None =
     return lambda rows, name: M.score_with(*model, rows, name)
 
 
+def best_single_change(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """For every restaurant, the one attribute change that lifts its predicted rating most."""
+    regional = cut_lineage(regional_features_frame(spark, tables_dir))
+    known = A.attribute_values(M.star_model_rows(regional)[0], "business_id").dropna().select("attribute", "value").distinct()
+    values: dict[str, list[str]] = {}
+    # One row per attribute level.
+    for r in known.orderBy("attribute", "value").collect():
+        values.setdefault(r["attribute"], []).append(r["value"])
+    profiles = regional.filter(F.col("cluster_label").isNotNull()).select("business_id", "cluster_label", "elevation", *ADVICE_ATTRIBUTES)
+    return A.best_single_changes(profiles, values, stored_scorer(spark, tables_dir, model_dir))
+
+
 def predict_request_ratings(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """The predicted rating of every readable request. One whose category matches no region has no cluster, but is rated too."""
     profiles = profiles_to_advise(spark, tables_dir)

@@ -97,53 +97,45 @@ def stream_normalized_ratings(spark: SparkSession, tables_dir: str, out_dir: str
 # ---------------------------------------------------------------- daily counts
 
 
-def merge_daily_counts(spark: SparkSession, batch: DataFrame, base: str) -> None:
-    reviews_path = os.path.join(base, "reviews")
-    counts_path = os.path.join(base, "daily_counts")
-    valid = R.validated_rows(batch, REVIEW_STORE_COLUMNS)
-    once = append_new(spark, reviews_path, valid, ["review_id"])
-    keys = once.select("business_id", "review_date").distinct()
-    if keys.limit(1).count() == 0:
-        return
-    stored = read_store(spark, reviews_path).select(*REVIEW_STORE_COLUMNS)
-    rows = stored.join(keys, ["business_id", "review_date"], "left_semi")
-    fresh = rows.groupBy("business_id", "review_date").agg(
-        F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("stars_sum")
-    ).withColumn("avg_stars", F.col("stars_sum") / F.col("reviews"))
-    replace_keys(spark, counts_path, fresh, ["business_id", "review_date"])
-
-
 def stream_daily_review_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per business and review day: reviews, stars_sum, avg_stars, maintained over the review stream."""
+    """Per business and review day: reviews, stars_sum, avg_stars, maintained over the review stream.
+
+    Spark keeps the known review ids and the totals as keyed state, so a batch reads only
+    the keys that it touches. There is no watermark, as reviews may arrive years late.
+    """
     base = out_dir or work_path(spark, "daily_counts")
-    stream = review_stream(spark, tables_dir).select("review_id", "user_id", "business_id", "stars", "date")
-    writer = stream.writeStream.foreachBatch(lambda df, _: merge_daily_counts(spark, df, base))
-    _run(writer, os.path.join(base, "_checkpoint"))
-    out = read_store(spark, os.path.join(base, "daily_counts"), ["business_id", "review_date"])
+    path, keys = os.path.join(base, "daily_counts"), ["business_id", "review_date"]
+    reviews = R.validated_rows(review_stream(spark, tables_dir), REVIEW_STORE_COLUMNS).dropDuplicates(["review_id"])
+    totals = reviews.groupBy(*keys).agg(F.count("*").alias("reviews"), F.sum("stars").alias("stars_sum"))
+    totals = totals.withColumn("avg_stars", F.col("stars_sum") / F.col("reviews"))
+    # A replayed batch brings the same totals again.
+    _run(totals.writeStream.outputMode("update").foreachBatch(lambda df, _: replace_keys(spark, path, df, keys)), os.path.join(base, "_checkpoint"))
+    out = read_store(spark, path, keys)
     if out is None:
-        return spark.createDataFrame([], "business_id string, review_date date, reviews bigint, stars_sum double, "
-                                         "avg_stars double")
-    return out.select("business_id", "review_date", "reviews", "stars_sum", "avg_stars")
+        return spark.createDataFrame([], "business_id string, review_date date, reviews bigint, stars_sum double, avg_stars double")
+    return out.select(*keys, "reviews", "stars_sum", "avg_stars")
 
 
 # ---------------------------------------------------------------- requests
 
 
-def merge_requests(spark: SparkSession, batch: DataFrame, base: str) -> None:
-    parsed = parse_requests(batch)
-    append_new(spark, os.path.join(base, "delivered"), parsed.filter(F.col("status") == "ok").select(*REQUEST_COLUMNS),
-               ["request_id"])
-    append_new(spark, os.path.join(base, "quarantine"),
-               parsed.filter(F.col("status") == "bad_body").select("request_id", "received_at", "body"), ["request_id"])
+def store_requests(spark: SparkSession, batch: DataFrame, base: str) -> None:
+    """Delivers readable requests and sets the others aside. A replayed batch replaces its own rows."""
+    delivered = batch.filter(F.col("status") == "ok").select(*REQUEST_COLUMNS)
+    replace_keys(spark, os.path.join(base, "delivered"), delivered, ["request_id"])
+    unreadable = batch.filter(F.col("status") == "bad_body").select("request_id", "received_at", "body")
+    replace_keys(spark, os.path.join(base, "quarantine"), unreadable, ["request_id"])
 
 
 def stream_request_advice_intake(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parsed requests delivered once each; bad bodies kept in a quarantine table."""
+    """Parsed requests delivered once each; bad bodies kept in a quarantine table.
+
+    Spark keeps the ids seen so far as keyed state, so a batch doesn't read stored requests.
+    """
     base = out_dir or work_path(spark, "request_intake")
-    stream = table_stream(spark, tables_dir, "requests", REQUESTS_SCHEMA)
-    writer = stream.writeStream.foreachBatch(lambda df, _: merge_requests(spark, df, base))
-    _run(writer, os.path.join(base, "_checkpoint"))
-    out = read_store(spark, os.path.join(base, "delivered"))
+    requests = parse_requests(table_stream(spark, tables_dir, "requests", REQUESTS_SCHEMA)).dropDuplicates(["request_id", "status"])
+    _run(requests.writeStream.foreachBatch(lambda df, _: store_requests(spark, df, base)), os.path.join(base, "_checkpoint"))
+    out = read_store(spark, os.path.join(base, "delivered"), ["request_id"])
     if out is None:
         return spark.createDataFrame([], "request_id string, received_at timestamp, category string, "
                                          "RestaurantsPriceRange2 int, elevation double")

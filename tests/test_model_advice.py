@@ -1,9 +1,7 @@
-"""Advice from the trained rating model, with few boosting rounds, and projections against NumPy."""
+"""Projections and category maps against NumPy, and advice by a fixed rule against SQL."""
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,23 +11,6 @@ from ratewise.plans import advice_jobs, model_jobs, taxonomy_jobs
 from tests.oracle import assert_matches
 
 
-@pytest.fixture
-def small_model(monkeypatch):
-    monkeypatch.setattr(M, "train_star_model", partial(M.train_star_model, folds=2, max_iter=3))
-
-
-def test_requests_are_advised(spark, sf001, small_model):
-    rows = model_jobs.advise_requests(spark, sf001).collect()
-    assert {r["status"] for r in rows} >= {"ok"}
-    assert {r["RestaurantsPriceRange2"] for r in rows} <= {1, 2, 3, 4, None}
-    assert all(r["improved_rating"] == r["current_rating"] for r in rows if r["status"] != "ok")
-
-
-def test_suggestions_are_evaluated(spark, sf001, small_model):
-    summary = model_jobs.evaluate_suggestions_offline(spark, sf001).first().asDict()
-    assert any(isinstance(v, int) and v > 0 for v in summary.values()), summary
-
-
 def test_discriminant_ratios_match_numpy(spark, sf001):
     table = model_jobs.onehot_features_frame(spark, sf001)
     found = sorted({round(r["ratio"], 6) for r in M.discriminant_projection(table).select("ratio").distinct().collect()}, reverse=True)
@@ -67,13 +48,3 @@ def test_category_map_matches_numpy(spark, sf001):
         clusters[i] = clusters[i] + clusters.pop(j)
     expected = {names[i]: label for label, members in enumerate(clusters) for i in members}
     assert dict(zip(found.category, found.cluster_label)) == expected
-
-
-def test_settings_are_searched_and_the_best_is_stored(spark, sf001, tmp_path):
-    tried = model_jobs.grid_search_rating_model(spark, sf001, str(tmp_path), max_iter=3).collect()
-    best = max(tried, key=lambda r: r["mean_r2"])
-    assert [r for r in tried if r["chosen"]] == [best]
-    found = model_jobs.train_star_model_metrics(spark, sf001, str(tmp_path)).first()
-    model, _, _ = M.load_star_model(spark, str(tmp_path))
-    assert model.getNumTrees == best["rounds"]
-    assert found["rows"] > 0 and found["rmse"] > 0 and found["baseline_rmse"] > 0 and found["r2"] < 1

@@ -114,6 +114,7 @@ LATE_CASES = [
     ("tolerance_accuracy", MJ.tolerance_accuracy, MJ.TOLERANCE_ACCURACY_SQL),
     ("classification_metrics", MJ.classification_metrics, MJ.CLASSIFICATION_METRICS_SQL),
     ("sample_businesses", MJ.sample_businesses, MJ.SAMPLE_BUSINESSES_SQL),
+    ("attribute_rating_effects", ADV.attribute_rating_effects, ADV.ATTRIBUTE_RATING_EFFECTS_SQL),
     ("holdout_split_exact", MJ.holdout_split_exact, MJ.HOLDOUT_SPLIT_EXACT_SQL),
     ("business_rating_timeline", P.business_rating_timeline, P.BUSINESS_RATING_TIMELINE_SQL),
     ("clusterable_categories", T.clusterable_categories, T.CLUSTERABLE_CATEGORIES_SQL),
