@@ -11,6 +11,8 @@ are found by their rarest common shingles and compared as well.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,8 @@ SLOTS = 1 << 18
 IDF_SHARE = 0.1
 #: Shingles sampled in one go, which bounds the memory for very long texts.
 PIECE = 1 << 13
+#: Bits, in words of 64, that tell which shingles a text can hold.
+BIT_WORDS = 16
 #: Allowance for sums of weights that were added in another order.
 ROUNDING = 1e-5
 
@@ -158,41 +162,78 @@ def undecided_texts(members: DataFrame, compared: DataFrame, threshold: float) -
     return near.join(several, ["band", "group"], "left_semi").select("text_key").distinct()
 
 
-def possible_pairs(texts: DataFrame, rarity: Broadcast, threshold: float) -> DataFrame:
-    """All pairs (leader, text_key) of texts with different hubs that can reach the threshold.
-
-    `texts` has text_key, text and hub. Texts of weights v and w are similar only if
-    they share a weight of threshold / (1 + threshold) * (v + w). With the shingles of
-    both in one order, the rarest first, such texts share one whose weight, together
-    with that of all after it, comes to as much in either text. Only shingles that
-    stand under several hubs count. A long passage that many texts share comes last
-    in the order, so it brings only those together of which it is nearly the whole.
-    """
+def weighted_shingles(texts: DataFrame, rarity: Broadcast) -> DataFrame:
+    """A row per text and distinct shingle: id, the size of the text, shingle and weight."""
 
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text_id, hub, text in zip(batch["id"], batch["hub"], batch["text"]):
+            for text_id, text in zip(batch["id"], batch["text"]):
                 found, weights = weighted(text, rarity.value)
-                yield pd.DataFrame({"id": text_id, "hub": hub, "size": weights.sum(), "shingle": found.view(np.int64), "weight": weights})
+                yield pd.DataFrame({"id": text_id, "size": weights.sum(), "shingle": found.view(np.int64), "weight": weights})
 
-    ids = texts.select("text_key", F.xxhash64("text_key").alias("id"))
-    rows = cut_lineage(texts.select(F.xxhash64("text_key").alias("id"), F.xxhash64("hub").alias("hub"), "text").mapInPandas(
-        explode, "id bigint, hub bigint, size double, shingle bigint, weight double"
-    ))
+    return cut_lineage(texts.select("id", "text").mapInPandas(explode, "id bigint, size double, shingle bigint, weight double"))
+
+
+def shingle_bits(text: Column) -> Column:
+    """Bits as an array of longs; one is set if the text holds a shingle of that bit."""
+
+    def bits(text: str) -> np.ndarray:
+        held = np.zeros(64 * BIT_WORDS, bool)
+        held[(shingles(text)[0] % np.uint64(len(held))).astype(np.int64)] = True
+        return np.packbits(held).view(np.int64)
+
+    @F.pandas_udf("array<bigint>")
+    def all_bits(texts: pd.Series) -> pd.Series:
+        return texts.map(bits)
+
+    return all_bits(text)
+
+
+def central_pairs(rows: DataFrame) -> DataFrame:
+    """Each text (second) with the central one (first) of all texts that share its commonest shingle.
+
+    The central text differs least from the others on average: its weight lies in
+    shingles that most of them have. Where one passage is nearly the whole of many
+    texts, all of them are similar to it, so they needn't be compared in pairs.
+    """
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("n")).filter(F.col("n") > 1).withColumn("rows", F.col("n"))
+    texts = join_key_totals(rows, counts, "shingle", "rows").groupBy("id").agg(
+        F.max(F.struct("n", "shingle")).alias("top"), F.sum(F.col("weight") * F.col("n")).alias("common"), F.first("size").alias("size")
+    )
+    placed = cut_lineage(texts.select("id", F.col("top.shingle").alias("place"), (2 * F.col("common") / F.col("top.n") - F.col("size")).alias("centrality")))
+    centers = placed.groupBy("place").agg(F.count("*").alias("n"), F.max(F.struct("centrality", "id"))["id"].alias("first"))
+    return join_key_totals(placed, centers, "place", "n").filter(F.col("id") != F.col("first")).select("first", F.col("id").alias("second"))
+
+
+def possible_pairs(rows: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (first, second) of texts with different hubs that can reach the threshold.
+
+    `rows` are weighted shingles and `texts` has id, hub and shingle_bits. Texts of
+    weights v and w are similar only if they share a weight of
+    threshold / (1 + threshold) * (v + w). With the shingles of both in one order,
+    the rarest first, such texts share one whose weight, together with that of all
+    after it, comes to as much in either text. Only shingles that stand under several
+    hubs count. A long passage that many texts share comes last in the order, so it
+    brings only those together of which it is nearly the whole. Of these, the bits
+    rule out most pairs that differ in too many shingles.
+    """
+    rows = cut_lineage(rows.join(texts.select("id", "hub"), "id"))
     by_hub = rows.groupBy("shingle", "hub").agg(F.count("*").alias("n"))
     spread = by_hub.groupBy("shingle").agg(F.sum("n").alias("n"), F.count("*").alias("hubs"), F.max_by("hub", "n").alias("main_hub"))
     spread = spread.filter(F.col("hubs") > 1).select("shingle", "n", "main_hub", F.col("n").alias("rows"))
     commonest_first = Window.partitionBy("id").orderBy(F.desc("n"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
     reach = join_key_totals(rows, spread, "shingle", "rows").withColumn("reach", F.sum("weight").over(commonest_first) * (1 + ROUNDING))
-    reach = cut_lineage(reach.filter(F.col("reach") >= threshold * F.col("size")).select("shingle", "id", "hub", "size", "reach", "main_hub"))
+    reach = reach.filter(F.col("reach") >= threshold * F.col("size")).select("shingle", "id", "hub", "size", "reach", "main_hub")
+    reach = cut_lineage(reach.join(texts.select("id", "bits"), "id"))
     # Of two texts with different hubs, one at least isn't under the shingle's main hub.
     a, b = reach.filter(F.col("hub") != F.col("main_hub")).alias("a"), reach.alias("b")
     least = threshold / (1 + threshold) * (F.col("a.size") + F.col("b.size"))
-    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.hub") != F.col("b.hub")) & (F.least("a.reach", "b.reach") >= least))
-    pairs = met.select(F.least("a.id", "b.id").alias("first"), F.greatest("a.id", "b.id").alias("second")).distinct()
-    return pairs.join(ids.select(F.col("id").alias("first"), F.col("text_key").alias("leader")), "first").join(
-        ids.select(F.col("id").alias("second"), "text_key"), "second"
-    ).select("leader", "text_key")
+    only_in_a = reduce(add, (F.bit_count(F.col("a.bits")[i].bitwiseAND(F.bitwise_not(F.col("b.bits")[i]))) for i in range(BIT_WORDS)))
+    # No shingle weighs less than 1 - IDF_SHARE.
+    can_share = F.col("a.size") * (1 + ROUNDING) - (1 - IDF_SHARE) * only_in_a
+    unlinked = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.hub") != F.col("b.hub"))
+    met = a.join(b, unlinked & (F.least("a.reach", "b.reach") >= least) & (can_share >= least))
+    return met.select(F.least("a.id", "b.id").alias("first"), F.greatest("a.id", "b.id").alias("second")).distinct()
 
 
 def similar_pairs(keyed: DataFrame, texts: DataFrame, rarity: Broadcast, threshold: float) -> DataFrame:
@@ -207,16 +248,23 @@ def similar_pairs(keyed: DataFrame, texts: DataFrame, rarity: Broadcast, thresho
     wanted = cut_lineage(texts.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"]))
     compared = compare_pairs(pairs, wanted, rarity)
     links = compared.filter(F.col("alike") >= threshold).select("leader", "text_key")
-    # Texts under one hub are linked through it and needn't be compared.
-    followers = links.groupBy("leader").agg(F.count("*").alias("n"))
-    own = followers.select("leader", F.col("leader").alias("text_key"), "n")
-    hubs = links.join(followers, "leader").select("leader", "text_key", "n").union(own).groupBy("text_key").agg(
-        F.max(F.struct("n", "leader"))["leader"].alias("hub")
-    )
-    undecided = wanted.join(undecided_texts(members, compared, threshold), "text_key").join(hubs, "text_key", "left")
-    undecided = cut_lineage(undecided.withColumn("hub", F.coalesce("hub", "text_key")))
-    more = compare_pairs(possible_pairs(undecided, rarity, threshold), undecided, rarity)
-    return links.union(more.filter(F.col("alike") >= threshold).select("leader", "text_key"))
+    undecided = cut_lineage(wanted.join(undecided_texts(members, compared, threshold), "text_key").withColumn("id", F.xxhash64("text_key")))
+    rows = weighted_shingles(undecided, rarity)
+
+    def similar(found: DataFrame) -> DataFrame:
+        named = found.join(undecided.select(F.col("id").alias("first"), F.col("text_key").alias("leader")), "first").join(
+            undecided.select(F.col("id").alias("second"), "text_key"), "second"
+        )
+        alike = compare_pairs(named.select("leader", "text_key"), undecided, rarity)
+        return alike.filter(F.col("alike") >= threshold).select("leader", "text_key")
+
+    links = links.union(similar(central_pairs(rows)))
+    # Texts that links connect already needn't be compared.
+    placed = cut_lineage(undecided.join(connected_classes(links), "text_key", "left").select(
+        "id", F.xxhash64(F.coalesce("class", "text_key")).alias("hub"), shingle_bits("text").alias("bits")
+    ))
+    links = links.union(similar(possible_pairs(rows, placed, threshold)))
+    return links.select(F.least("leader", "text_key").alias("leader"), F.greatest("leader", "text_key").alias("text_key")).distinct()
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
