@@ -386,3 +386,17 @@ def test_naive_bayes_matches_numpy(spark, sf001):
     got = {r["business_id"]: r["predicted"] for r in M.naive_bayes(oh).collect()}
     agree = sum(got[b] == exp[b] for b in exp) / max(len(exp), 1)
     assert agree >= 0.95
+
+
+def test_factors_take_few_passes_over_the_matrix(spark):
+    """Many categories don't make the solver read the rows again and again."""
+    from ratewise.operators import taxonomy
+
+    categories = spark.range(120).select(F.col("id").cast("int").alias("idx"), F.concat(F.lit("c"), F.col("id")).alias("category"))
+    matrix = spark.range(400).select(F.col("id").alias("business_id"), F.explode(F.array(*[(F.col("id") * i % 120).cast("int") for i in (1, 7)])).alias("idx"))
+    matrix = matrix.distinct().withColumn("value", 1.0 + F.col("idx") % 5 + F.col("business_id") % 3)
+    spark.sparkContext.setJobGroup("factors", "factors")
+    found = taxonomy.svd_factors(matrix, categories, 8)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("factors"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found.count() == 8 * 120 and jobs <= 12
