@@ -367,3 +367,10 @@ def test_yearly_ratings_equal_those_of_cut_off_reviews(spark):
             expected |= {(b, year): (n, pytest.approx(ratings[b])) for b, n in reviewed.items()}
     assert found == expected and len(found) == 7
     assert R.yearly_ratings(reviews.limit(0)).isEmpty()
+
+
+def test_yearly_ratings_repeat_rows_only_within_tasks(spark):
+    rows = [(str(i), f"u{i % 3}", f"b{i % 4}", 1.0 + i % 5, f"{2001 + i % 7}-03-04") for i in range(40)]
+    reviews = spark.createDataFrame(rows, "review_id string, user_id string, business_id string, stars double, date string")
+    plan = R.yearly_ratings(reviews)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("Generate")
