@@ -4,7 +4,8 @@ Places are points on a unit sphere in space, so that neither the poles nor the 1
 meridian are special. Cubes of halving size divide the space. The smallest cube around a
 point that holds enough places tells how far to look: the nearest ones must lie in a cube
 of twice that size or next to it. So dense cities are searched by the street and empty
-regions by the continent.
+regions by the continent. That cube's diagonal also limits the distance of the nearest
+ones, so places and cubes beyond it are left out before anything is sorted.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ EARTH_RADIUS_KM = 6371.0
 LEVELS = 17
 #: Distances that are equal after rounding to so many decimals of a kilometre count as equal.
 DECIMALS = 6
+#: Queries of one task.
+TASK_QUERIES = 5_000
 
 
 def sphere_point(latitude: Column, longitude: Column) -> Column:
@@ -29,10 +32,14 @@ def sphere_point(latitude: Column, longitude: Column) -> Column:
     return F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
 
 
+def squared_chord(a: Column, b: Column) -> Column:
+    """Square of the straight distance of two points."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda total, x: total + x)
+
+
 def distance_km(a: Column, b: Column) -> Column:
     """Great-circle distance of two points on the unit sphere."""
-    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)) / 2))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(squared_chord(a, b)) / 2))
 
 
 def cube(point: Column, level: Column) -> Column:
@@ -40,6 +47,18 @@ def cube(point: Column, level: Column) -> Column:
     return F.transform(point, lambda x: F.floor(x * F.pow(F.lit(2.0), level - 1)).cast("int"))
 
 
+def spread_queries(queries: DataFrame) -> DataFrame:
+    """The same rows in more parts. They are short, but each meets many places, which one task must sort."""
+    return queries.repartition(1 + queries.count() // TASK_QUERIES, "query")
+
+
+def squared_gap(point: Column, cell: Column, level: Column) -> Column:
+    """Square of the straight distance from a point to a cube."""
+    edge = F.pow(F.lit(2.0), 1 - level)
+    gaps = F.zip_with(point, cell, lambda x, c: F.greatest(c * edge - x, x - (c + 1) * edge, F.lit(0.0)))
+    return F.aggregate(gaps, F.lit(0.0), lambda total, x: total + x * x)
+
+
 def nearest_places(queries: DataFrame, places: DataFrame, k: int = 1) -> DataFrame:
     """The k nearest places of the same group for every query: query, rank, distance_km and found.
 
@@ -59,17 +78,21 @@ def nearest_places(queries: DataFrame, places: DataFrame, k: int = 1) -> DataFra
     full = in_cubes(spots).groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > k)
     finest = join_key_totals(in_cubes(asked).select("query", "level", "key"), full, "key", "n").groupBy("query").agg(F.max("level").alias("level"))
     # One level up, all that is as near as the places of that cube lies in the cube or next to it. At level -1, this is everything.
-    search = cut_lineage(asked.join(finest, "query", "left").withColumn("level", F.coalesce("level", F.lit(0)) - 1))
+    # Enough places are within the diagonal of the finest cube; a little is added for distances that count as equal.
+    reach = F.when(F.col("level").isNotNull(), F.sqrt(F.lit(3.0)) * F.pow(F.lit(2.0), 1 - F.col("level")) + 1e-9).otherwise(F.lit(4.0))
+    search = asked.join(finest, "query", "left").withColumn("reach", reach).withColumn("level", F.coalesce("level", F.lit(0)) - 1)
+    search = spread_queries(cut_lineage(search))
     steps = F.explode(F.array(*[F.array(*map(F.lit, step)) for step in product((-1, 0, 1), repeat=3)])).alias("step")
-    around = search.select("*", steps).withColumn(
-        "key", key(F.col("level"), F.zip_with(cube(F.col("point"), F.col("level")), "step", lambda x, y: x + y))
-    )
+    around = search.select("*", steps).withColumn("cube", F.zip_with(cube(F.col("point"), F.col("level")), "step", lambda x, y: x + y))
+    around = around.filter(squared_gap(F.col("point"), F.col("cube"), F.col("level")) <= F.col("reach") ** 2)
+    around = around.withColumn("key", key(F.col("level"), F.col("cube")))
     used = [r["level"] for r in search.select("level").distinct().collect()]
     offered = spots.select(
         F.col("point").alias("there"), "owner", "tie", "found", "group", F.explode(F.array(*map(F.lit, used or [0]))).alias("level")
     ).withColumn("key", key(F.col("level"), cube(F.col("there"), F.col("level"))))
-    met = around.select("query", "point", "key").join(offered.select("key", "there", "owner", "tie", "found"), "key")
-    met = met.filter(~F.col("owner").eqNullSafe(F.col("query"))).withColumn("distance_km", distance_km(F.col("point"), F.col("there")))
+    met = around.select("query", "point", "reach", "key").join(offered.select("key", "there", "owner", "tie", "found"), "key")
+    met = met.filter(~F.col("owner").eqNullSafe(F.col("query")) & (squared_chord(F.col("point"), F.col("there")) <= F.col("reach") ** 2))
+    met = met.select("query", "tie", "found", distance_km(F.col("point"), F.col("there")).alias("distance_km"))
     nearest = Window.partitionBy("query").orderBy(F.round("distance_km", DECIMALS), "tie")
     return met.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k).select("query", "rank", "distance_km", "found")
 

@@ -90,3 +90,8 @@ def test_rivals_equal_brute_force(spark):
         rivals = [(round(kilometres(here, r[4:]), 6), r[0], r[2]) for r in rows if r[1] == group and r[3] and r[0] != own]
         expected |= {(own, n): (name, rating, other) for n, (_, name, other) in enumerate(sorted(rivals, key=lambda r: r[:2])[:3], 1)}
     assert found == expected
+
+
+def test_queries_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(P, "TASK_QUERIES", 10)
+    assert P.spread_queries(spark.range(95).withColumnRenamed("id", "query").coalesce(1)).rdd.getNumPartitions() == 10
