@@ -32,12 +32,19 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     return path if fs.getFileStatus(p).isDirectory() else path + "*"
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(stream_source_path(spark, table_path(tables_dir, name))))
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """New files of a table. All that have arrived make one micro-batch, unless `files_per_trigger` limits it.
+
+    A batch is an ordinary Spark job, so a large one needs no more memory per task. Each batch
+    has fixed costs and updates stored tables, so one per file would take ever longer.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(stream_source_path(spark, table_path(tables_dir, name)))
 
 
-def review_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def review_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     return table_stream(spark, tables_dir, "reviews", REVIEWS_SCHEMA, files_per_trigger)
 
 
@@ -65,18 +72,18 @@ def merge_reviews_and_ratings(spark: SparkSession, batch: DataFrame, base: str,
     means_path = os.path.join(base, "user_means")
     ratings_path = os.path.join(base, "ratings")
     valid = R.validated_rows(batch, REVIEW_STORE_COLUMNS)
-    once = append_new(spark, reviews_path, valid, ["review_id"])
+    is_first = read_store(spark, reviews_path) is None
+    append_new(spark, reviews_path, valid, ["review_id"])
     stored = read_store(spark, reviews_path)
-    if stored is None or once.limit(1).count() == 0:
+    if stored is None or valid.isEmpty():
         return
     stored = stored.select(*REVIEW_STORE_COLUMNS)
-    users = once.select("user_id").distinct()
-    user_rows = stored.join(users, "user_id", "left_semi")
+    # The first batch affects all that is stored.
+    user_rows = stored if is_first else stored.join(valid.select("user_id").distinct(), "user_id", "left_semi")
     fresh_means = R.user_means_from_totals(R.review_day_totals(user_rows), horizon)
     replace_keys(spark, means_path, fresh_means.select("user_id", "mean"), ["user_id"])
     means = read_store(spark, means_path, ["user_id"]).select("user_id", "mean")
-    businesses = user_rows.select("business_id").distinct()
-    biz_rows = stored.join(businesses, "business_id", "left_semi")
+    biz_rows = stored if is_first else stored.join(user_rows.select("business_id").distinct(), "business_id", "left_semi")
     fresh = R.ratings_from_totals(R.review_day_totals(biz_rows), means, horizon)
     replace_keys(spark, ratings_path, fresh, ["business_id"])
 
@@ -121,10 +128,12 @@ def stream_daily_review_counts(spark: SparkSession, tables_dir: str, out_dir: st
 
 def store_requests(spark: SparkSession, batch: DataFrame, base: str) -> None:
     """Delivers readable requests and sets the others aside. A replayed batch replaces its own rows."""
+    batch = batch.persist()
     delivered = batch.filter(F.col("status") == "ok").select(*REQUEST_COLUMNS)
     replace_keys(spark, os.path.join(base, "delivered"), delivered, ["request_id"])
     unreadable = batch.filter(F.col("status") == "bad_body").select("request_id", "received_at", "body")
     replace_keys(spark, os.path.join(base, "quarantine"), unreadable, ["request_id"])
+    batch.unpersist()
 
 
 def stream_request_advice_intake(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
