@@ -7,7 +7,7 @@ stored and used like any rating model.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -16,8 +16,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionMode
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.operators.boosting import MAX_BINS, Booster, Boosting, Tried, cross_validate, in_threads, usable_folds, weighted_trees
-from ratewise.session import cut_lineage
+from ratewise.operators.boosting import MAX_BINS, Booster, Boosting, Tried, cross_validate, in_threads, spread_rows, usable_folds, weighted_trees
 
 
 @dataclass(frozen=True)
@@ -52,12 +51,18 @@ def without_small_splits(tree: DecisionTreeRegressionModel, least_rows: float) -
     return DecisionTreeRegressionModel(nodes.regression.DecisionTreeRegressionModel(tree.uid, root, tree.numFeatures))
 
 
-def fit_forest(rows: DataFrame, how: Forest) -> GBTRegressionModel:
+def grow_trees(rows: DataFrame, how: Forest) -> list[DecisionTreeRegressionModel]:
+    """The trees of a forest before small nodes are undone, so they are the same for every `min_split`."""
     forest = RandomForestRegressor(
         numTrees=how.trees, maxDepth=how.max_depth, minWeightFractionPerNode=how.min_leaf, maxBins=MAX_BINS, bootstrap=False,
         featureSubsetStrategy="onethird", seed=how.seed,
     )
-    trees = forest.fit(rows).trees
+    return forest.fit(rows).trees
+
+
+def fit_forest(rows: DataFrame, how: Forest, trees: Sequence[DecisionTreeRegressionModel] | None = None) -> GBTRegressionModel:
+    """The forest as one model, from trees of `grow_trees` if there are some already."""
+    trees = trees or grow_trees(rows, how)
     if how.min_split > 2 * how.min_leaf:  # else two leaves of the least size already ask for as many rows
         least = how.min_split * rows.count()
         trees = [without_small_splits(tree, least) for tree in trees]
@@ -69,16 +74,19 @@ def cross_validate_forests(rows: DataFrame, settings: Sequence[Forest]) -> list[
     spread = usable_folds(rows)
     if len(spread) < 2:
         return [Tried([0.0]) for _ in settings]
-    fold = lambda keep: cut_lineage(rows.filter(keep).select("features", "label").hint("rebalance"))
-    parts = {f: (fold(F.col("fold") != f), fold(F.col("fold") == f)) for f in spread}
-
-    def score(job: tuple[Forest, int]) -> float:
-        train, held_out = parts[job[1]]
-        off = F.col("prediction") - F.col("label")
-        return 1 - fit_forest(train, job[0]).transform(held_out).agg(F.avg(off * off)).first()[0] / spread[job[1]]
-
-    found = in_threads(score, [(s, f) for s in settings for f in spread])
-    return [Tried(list(x)) for x in np.reshape(found, (len(settings), -1)).tolist()]
+    parts = {f: (spread_rows(rows.filter(F.col("fold") != f)), spread_rows(rows.filter(F.col("fold") == f))) for f in spread}
+    alike: dict[Forest, list[Forest]] = {}
+    for how in settings:
+        alike.setdefault(replace(how, min_split=0.0), []).append(how)
+
+    def score(job: tuple[Forest, int]) -> dict[tuple[Forest, int], float]:
+        (train, held_out), fold = parts[job[1]], job[1]
+        trees, off = grow_trees(train, job[0]), F.col("prediction") - F.col("label")
+        error = lambda how: fit_forest(train, how, trees).transform(held_out).agg(F.avg(off * off)).first()[0]
+        return {(how, fold): 1 - error(how) / spread[fold] for how in alike[job[0]]}
+
+    found = {k: v for scores in in_threads(score, [(s, f) for s in alike for f in spread]) for k, v in scores.items()}
+    return [Tried([found[how, f] for f in spread]) for how in settings]
 
 
 def search(rows: DataFrame, boosted: Sequence[Boosting], forests: Sequence[Forest], max_rounds: int = 500) -> tuple[DataFrame, GBTRegressionModel]:

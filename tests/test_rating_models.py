@@ -141,3 +141,21 @@ def test_linear_models_equal_numpy(spark, sf01):
 
 def test_network_weights_have_the_right_size():
     assert len(networks.first_weights([4, 3, 2], 0)) == 4 * 3 + 3 + 3 * 2 + 2
+
+
+def test_rows_pass_each_tree_once(spark):
+    rows = planted(spark)
+    booster = boosting.Booster(rows, boosting.Boosting(1.0, depth=3, trees_per_round=2))
+    scored = boosting.Scored(booster, boosting.spread_rows(rows))
+    scored.grow(3)
+    errors = scored.grow(9)
+    left = booster.unexplained.rows.agg(F.avg(F.col("label") ** 2)).first()[0]
+    whole = booster.model().evaluateEachIteration(rows, "squared")
+    assert errors == pytest.approx(whole[2::2]) and left == pytest.approx(whole[-1])
+
+
+def test_forests_that_differ_in_splits_share_trees(spark, monkeypatch):
+    grown, grow = [], model_search.grow_trees
+    monkeypatch.setattr(model_search, "grow_trees", lambda rows, how: grown.append(how) or grow(rows, how))
+    tried = model_search.cross_validate_forests(planted(spark), [model_search.Forest(4, split, 0.05, 3) for split in (0.1, 0.6)])
+    assert len(grown) == 3 and tried[0].mean_r2 > tried[1].mean_r2
