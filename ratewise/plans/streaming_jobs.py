@@ -77,14 +77,14 @@ def merge_reviews_and_ratings(spark: SparkSession, batch: DataFrame, base: str,
     stored = read_store(spark, reviews_path)
     if stored is None or valid.isEmpty():
         return
-    stored = stored.select(*REVIEW_STORE_COLUMNS)
+    reviews = R.known_review_totals(stored)
     # The first batch affects all that is stored.
-    user_rows = stored if is_first else stored.join(valid.select("user_id").distinct(), "user_id", "left_semi")
-    fresh_means = R.user_means_from_totals(R.review_day_totals(user_rows), horizon)
+    of_users = reviews if is_first else reviews.join(valid.select("user_id").distinct(), "user_id", "left_semi")
+    fresh_means = R.user_means_from_totals(of_users, horizon)
     replace_keys(spark, means_path, fresh_means.select("user_id", "mean"), ["user_id"])
     means = read_store(spark, means_path, ["user_id"]).select("user_id", "mean")
-    biz_rows = stored if is_first else stored.join(user_rows.select("business_id").distinct(), "business_id", "left_semi")
-    fresh = R.ratings_from_totals(R.review_day_totals(biz_rows), means, horizon)
+    of_businesses = reviews if is_first else reviews.join(of_users.select("business_id").distinct(), "business_id", "left_semi")
+    fresh = R.ratings_from_totals(of_businesses, means, horizon)
     replace_keys(spark, ratings_path, fresh, ["business_id"])
 
 

@@ -53,3 +53,19 @@ def test_all_arrived_files_are_one_batch(spark, odd, tmp_path):
     assert batches() <= 4
     days = R.valid_reviews(read_reviews(spark, str(tmp_path))).groupBy("business_id", "review_date").agg(F.count("*"), F.sum("stars"))
     assert found == {(r[0], r[1]): (r[2], r[3]) for r in days.collect()}
+
+
+def test_merges_total_stored_reviews_in_place(spark, tmp_path, monkeypatch):
+    # Made-up reviews, one of which has no id and is stored again by each merge.
+    rows = spark.createDataFrame([
+        ("r1", "u1", "b1", 4.0, "2020-01-01"), ("r2", "u1", "b2", 2.0, "2021-05-01"), ("r3", "u1", "b2", 5.0, "2021-05-01"),
+        ("r4", "u2", "b2", 1.0, "2009-03-01"), (None, "u2", "b1", 5.0, "2020-03-01"),
+    ], "review_id string, user_id string, business_id string, stars double, date string")
+    plans = []
+    store = lambda spark, path, found, keys: plans.append(found._jdf.queryExecution().toString()) or stores.replace_keys(spark, path, found, keys)
+    monkeypatch.setattr(streaming_jobs, "replace_keys", store)
+    expected = {r["business_id"]: r["rating"] for r in R.normalized_ratings(rows).collect()}
+    for _ in range(2):
+        found = streaming_jobs.merge_review_batch(spark, rows, str(tmp_path / "store"))
+        assert {r["business_id"]: r["rating"] for r in found.collect()} == pytest.approx(expected)
+    assert len(plans) == 4 and not any("RepartitionByExpression" in plan for plan in plans)
