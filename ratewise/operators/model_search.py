@@ -16,7 +16,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionMode
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.operators.boosting import MAX_BINS, Booster, Boosting, Tried, cross_validate, in_threads, spread_rows, usable_folds, weighted_trees
+from ratewise.operators.boosting import MAX_BINS, Boosting, Tried, cross_validate, in_threads, spread_rows, usable_folds, weighted_trees
 
 
 @dataclass(frozen=True)
@@ -99,6 +99,6 @@ def search(rows: DataFrame, boosted: Sequence[Boosting], forests: Sequence[Fores
         own = ("boosted", how.column_share, how.depth, None, None) if isinstance(how, Boosting) else ("forest", None, how.max_depth, how.min_split, how.min_leaf)
         table.append((i + 1, *own, found.mean_r2, float(np.std(found.r2)), order.index(i) + 1))
     best = settings[order[0]]
-    model = Booster(rows, best).grow(tried[order[0]].rounds).model() if isinstance(best, Boosting) else fit_forest(rows, best)
+    model = tried[order[0]].model() if isinstance(best, Boosting) else fit_forest(rows, best)
     columns = "setting int, model string, column_share double, max_depth int, min_split double, min_leaf double, mean_r2 double, sd_r2 double, rank int"
     return rows.sparkSession.createDataFrame(table, columns), model
