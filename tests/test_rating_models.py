@@ -159,3 +159,17 @@ def test_forests_that_differ_in_splits_share_trees(spark, monkeypatch):
     monkeypatch.setattr(model_search, "grow_trees", lambda rows, how: grown.append(how) or grow(rows, how))
     tried = model_search.cross_validate_forests(planted(spark), [model_search.Forest(4, split, 0.05, 3) for split in (0.1, 0.6)])
     assert len(grown) == 3 and tried[0].mean_r2 > tried[1].mean_r2
+
+
+def test_network_slopes_and_signals_are_those_of_mllib(spark):
+    rows, layers = planted(spark, 60).withColumn("y", F.col("label")).withColumn("label", (F.col("fold") % 3).cast("double")), [3, 5, 4, 3]
+    weights, blocks = networks.first_weights(layers, 1), networks.in_blocks(rows).collect()
+    model = networks.as_model(weights, layers)
+    expected = np.array([r["probability"].toArray() for r in model.transform(rows).collect()])
+    found = np.concatenate([networks.signals(b.features, networks.by_layer(weights, layers))[-1] for b in blocks])
+    assert np.allclose(np.sort(found, axis=0), np.sort(expected, axis=0), atol=1e-5)
+    loss = lambda w: sum(networks.loss_and_slope(b, w, layers)[1] for b in blocks)
+    slope = sum(networks.loss_and_slope(b, weights, layers)[2:] for b in blocks)
+    for i in (0, 16, 30, len(weights) - 1):
+        step = np.eye(len(weights))[i] * 0.01
+        assert (loss(weights + step) - loss(weights - step)) / 0.02 == pytest.approx(slope[i], abs=0.02)
